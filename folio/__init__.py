@@ -12,3 +12,19 @@ The package is a set of plain functions that take and return DataFrames:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Serialise this package's functions by value inside Python tasks.
+
+    Grouped pandas functions (catalogue scoring, negative sampling, small solves) then run on
+    executors that do not have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()

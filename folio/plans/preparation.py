@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators import encode, prepare
+from folio.operators import encode, prepare, scoring
 from folio.operators.prepare import DEFAULT_WEIGHTS, ITEM, RATING, USER
 from folio.session import store_path
 from folio.sources.stored import load_splits, save_splits, stored
@@ -193,3 +193,9 @@ def genre_subset(spark: SparkSession, root: str, genre: str = "poetry") -> DataF
         read_table(spark, root, "interactions"), read_table(spark, root, "books"),
         read_table(spark, root, "book_map"), genre,
     )
+
+
+def top_actual_items(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Each evaluated user's held-out books ranked by rating, ties sharing a rank, rank <= k."""
+    ranked = scoring.top_actual(heldout_rows(stored_splits(spark, root)), k)
+    return ranked.select(USER, "split", ITEM, RATING, F.col("rnk").cast("int").alias("rnk"))
