@@ -49,6 +49,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on the cluster file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(conf)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Parquet write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
