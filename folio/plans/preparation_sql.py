@@ -9,7 +9,7 @@ statement of the result, not a plan for large data.
 _SPLIT_HASH = "(CAST('0x' || substr(md5('split:2:' || CAST(user_id AS VARCHAR)), 1, 8) AS BIGINT) / 4294967296)"
 _SAMPLE_HASH = "(CAST('0x' || substr(md5('sample:2:' || CAST(user_id AS VARCHAR)), 1, 8) AS BIGINT) / 4294967296)"
 
-_PREPARED = f"""
+PREPARED_CTES = f"""
 WITH rated AS (
   SELECT user_id, book_id, rating FROM interactions WHERE rating > 0
 ), active AS (
@@ -33,54 +33,54 @@ WITH rated AS (
 
 RATED_INTERACTIONS_SQL = "SELECT user_id, book_id, rating FROM interactions WHERE rating > 0"
 
-USER_ACTIVITY_SQL = _PREPARED + "SELECT user_id, cnt FROM active"
+USER_ACTIVITY_SQL = PREPARED_CTES + "SELECT user_id, cnt FROM active"
 
-ACTIVE_USER_INTERACTIONS_SQL = _PREPARED + "SELECT user_id, book_id, rating FROM rated SEMI JOIN active USING (user_id)"
+ACTIVE_USER_INTERACTIONS_SQL = PREPARED_CTES + "SELECT user_id, book_id, rating FROM rated SEMI JOIN active USING (user_id)"
 
 DISTINCT_USERS_SQL = "SELECT DISTINCT user_id FROM interactions WHERE rating > 0"
 
-USERS_BY_ACTIVITY_SQL = _PREPARED + (
+USERS_BY_ACTIVITY_SQL = PREPARED_CTES + (
     "SELECT ROW_NUMBER() OVER (ORDER BY cnt, user_id) AS pos, user_id, cnt FROM active"
 )
 
-SAMPLE_USERS_SQL = _PREPARED + (
+SAMPLE_USERS_SQL = PREPARED_CTES + (
     f"SELECT user_id, book_id, rating FROM rated SEMI JOIN active USING (user_id) WHERE {_SAMPLE_HASH} < 0.1"
 )
 
-SPLIT_USERS_SQL = _PREPARED + (
+SPLIT_USERS_SQL = PREPARED_CTES + (
     f"SELECT user_id, CASE WHEN {_SPLIT_HASH} < 0.6 THEN 'train' "
     f"WHEN {_SPLIT_HASH} < 0.8 THEN 'validation' ELSE 'test' END AS cohort FROM active"
 )
 
-COHORT_ROWS_SQL = _PREPARED + "SELECT user_id, book_id, rating, cohort FROM numbered"
+COHORT_ROWS_SQL = PREPARED_CTES + "SELECT user_id, book_id, rating, cohort FROM numbered"
 
-NUMBER_USER_ROWS_SQL = _PREPARED + "SELECT user_id, book_id, rating, CAST(rn AS INTEGER) AS row_number FROM numbered"
+NUMBER_USER_ROWS_SQL = PREPARED_CTES + "SELECT user_id, book_id, rating, CAST(rn AS INTEGER) AS row_number FROM numbered"
 
-HOLDOUT_HALF_SQL = _PREPARED + (
+HOLDOUT_HALF_SQL = PREPARED_CTES + (
     "SELECT user_id, book_id, rating, cohort, "
     "CASE WHEN rn % 2 = 1 THEN 'observed' ELSE 'heldout' END AS part FROM numbered WHERE cohort <> 'train'"
 )
 
-ASSEMBLE_TRAINING_SQL = _PREPARED + "SELECT user_id, book_id, rating FROM train"
+ASSEMBLE_TRAINING_SQL = PREPARED_CTES + "SELECT user_id, book_id, rating FROM train"
 
-MAKE_SPLITS_SQL = _PREPARED + "SELECT user_id, book_id, rating, split FROM splits"
+MAKE_SPLITS_SQL = PREPARED_CTES + "SELECT user_id, book_id, rating, split FROM splits"
 
-SPLIT_SUMMARY_SQL = _PREPARED + """
+SPLIT_SUMMARY_SQL = PREPARED_CTES + """
 SELECT split, COUNT(*) AS n_rows, COUNT(DISTINCT user_id) AS n_users FROM splits GROUP BY split
 UNION ALL
 SELECT 'eligible', COUNT(*), COUNT(DISTINCT user_id) FROM splits
 """
 
-DROP_COLD_HELDOUT_SQL = _PREPARED + """
+DROP_COLD_HELDOUT_SQL = PREPARED_CTES + """
 SELECT h.user_id, h.book_id, h.rating, h.split FROM heldout h
 WHERE h.user_id IN (SELECT user_id FROM train) AND h.book_id IN (SELECT book_id FROM train)
 """
 
-MATRIX_SHAPE_SQL = _PREPARED + (
+MATRIX_SHAPE_SQL = PREPARED_CTES + (
     "SELECT COUNT(DISTINCT user_id) AS n_users, COUNT(DISTINCT book_id) AS n_books, COUNT(*) AS n_rows FROM train"
 )
 
-ENCODE_IDS_SQL = _PREPARED + """
+ENCODE_IDS_SQL = PREPARED_CTES + """
 SELECT 'user' AS kind, user_id AS id, CAST(ROW_NUMBER() OVER (ORDER BY user_id) - 1 AS INTEGER) AS idx
 FROM (SELECT DISTINCT user_id FROM train)
 UNION ALL
@@ -88,12 +88,12 @@ SELECT 'book', book_id, CAST(ROW_NUMBER() OVER (ORDER BY book_id) - 1 AS INTEGER
 FROM (SELECT DISTINCT book_id FROM train)
 """
 
-ENCODE_RATINGS_SQL = _PREPARED + """
+ENCODE_RATINGS_SQL = PREPARED_CTES + """
 SELECT rating, CAST(ROW_NUMBER() OVER (ORDER BY rating) - 1 AS INTEGER) AS idx
 FROM (SELECT DISTINCT rating FROM train)
 """
 
-SPARSE_MATRIX_COORDS_SQL = _PREPARED + """
+SPARSE_MATRIX_COORDS_SQL = PREPARED_CTES + """
 , uidx AS (SELECT user_id, ROW_NUMBER() OVER (ORDER BY user_id) - 1 AS i FROM (SELECT DISTINCT user_id FROM train))
 , bidx AS (SELECT book_id, ROW_NUMBER() OVER (ORDER BY book_id) - 1 AS i FROM (SELECT DISTINCT book_id FROM train))
 , ridx AS (SELECT rating, ROW_NUMBER() OVER (ORDER BY rating) - 1 AS i FROM (SELECT DISTINCT rating FROM train))
@@ -159,3 +159,9 @@ WHERE i.book_id IN (
   WHERE list_contains(list_transform(b.genres, lambda g: lower(regexp_replace(g, '^\s+|\s+$', '', 'g'))), 'poetry')
 )
 """
+
+TOP_ACTUAL_ITEMS_SQL = PREPARED_CTES + """
+SELECT user_id, split, book_id, rating, CAST(rnk AS INTEGER) AS rnk FROM (
+  SELECT *, RANK() OVER (PARTITION BY user_id, split ORDER BY rating DESC) AS rnk FROM heldout
+) WHERE rnk <= 5 AND rating > 0
+"""
