@@ -108,10 +108,11 @@ def _active_keys(rated: DataFrame, min_count: int, fraction: float = 1.0, seed:
     if keep is not None:
         rated = rated.where(keep)
     keys = _key_counts(rated)
-    keys = keys.withColumn("_n", F.sum("_c").over(Window.partitionBy(USER)))
     if numbered:
+        # the ordered window first: its sort also serves the user total, so one sort feeds both
         before = Window.partitionBy(USER).orderBy(ITEM, RATING).rowsBetween(Window.unboundedPreceding, -1)
         keys = keys.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)) + F.lit(1))
+    keys = keys.withColumn("_n", F.sum("_c").over(Window.partitionBy(USER)))
     return keys.where(F.col("_n") >= F.lit(min_count))
 
 
