@@ -10,11 +10,10 @@ Plan shape, chosen for skewed data where one user may own a large share of all r
 1. the user-level hash filters (sample) commute with everything and run in the scan stage;
 2. rows are first aggregated to ``(user_id, book_id, rating, count)`` with map-side partial
    aggregation, so repeated rows of a bulk account collapse before any shuffle keyed on the user;
-3. one exchange on ``user_id`` then feeds two windows over those keys: the user's total (activity)
-   and the running count that numbers the rows (holdout parity);
+3. keys are grouped in blocks of consecutive book ids; a small per-(user, block) table gives each
+   user's total (activity) and each block's offset, and the running count that numbers the rows
+   (holdout parity) is a window over (user, block), so no task holds all of a heavy user's rows;
 4. each key expands back to its ``count`` rows, so repeats are kept exactly.
-
-A user's keys are bounded by (catalogue size x rating values), not by the size of the data.
 """
 
 from __future__ import annotations
@@ -101,19 +100,36 @@ def _key_counts(rated: DataFrame) -> DataFrame:
     return rated.groupBy(USER, ITEM, RATING).agg(F.count(F.lit(1)).alias("_c"))
 
 
+BOOK_BLOCK = 4096
+
+
 def _active_keys(rated: DataFrame, min_count: int, fraction: float = 1.0, seed: int = 2,
                  numbered: bool = False) -> DataFrame:
-    """Keys of active (and sampled) users; with ``numbered`` also ``_start``, the first row number."""
+    """Keys of active (and sampled) users; with ``numbered`` also ``_start``, the first row number.
+
+    A user's keys are split into blocks of ``BOOK_BLOCK`` consecutive book ids. Per-block row
+    counts give each block's offset and the user's total on a small table, and the running count
+    inside a block is a window over ``(user, block)``, so even a user holding a large share of all
+    rows is numbered by many tasks.
+    """
     keep = sample_filter(fraction, seed)
     if keep is not None:
         rated = rated.where(keep)
-    keys = _key_counts(rated)
+    keys = _key_counts(rated).withColumn("_blk", F.floor(F.col(ITEM) / F.lit(BOOK_BLOCK)))
+    blocks = keys.groupBy(USER, "_blk").agg(F.sum("_c").alias("_bc"))
+    earlier = Window.partitionBy(USER).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        blocks.withColumn("_off", F.coalesce(F.sum("_bc").over(earlier), F.lit(0)))
+        .withColumn("_n", F.sum("_bc").over(Window.partitionBy(USER)))
+        .where(F.col("_n") >= F.lit(min_count))
+        .select(USER, "_blk", "_off", "_n")
+    )
+    keys = keys.join(blocks, [USER, "_blk"])
     if numbered:
-        # the ordered window first: its sort also serves the user total, so one sort feeds both
-        before = Window.partitionBy(USER).orderBy(ITEM, RATING).rowsBetween(Window.unboundedPreceding, -1)
-        keys = keys.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)) + F.lit(1))
-    keys = keys.withColumn("_n", F.sum("_c").over(Window.partitionBy(USER)))
-    return keys.where(F.col("_n") >= F.lit(min_count))
+        within = Window.partitionBy(USER, "_blk").orderBy(ITEM, RATING).rowsBetween(Window.unboundedPreceding, -1)
+        start = F.col("_off") + F.coalesce(F.sum("_c").over(within), F.lit(0)) + F.lit(1)
+        keys = keys.withColumn("_start", start)
+    return keys.drop("_blk", "_off")
 
 
 def _expand(keys: DataFrame) -> DataFrame:
