@@ -7,8 +7,10 @@ machine-local folder: when the session names none, jobs that need storage fail w
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +30,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def fingerprint(*parts) -> str:
-    """Short stable digest of job parameters, used to name stored tables."""
-    from folio import __version__
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of this package's source, so stored tables are never reused across code changes."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as fh:
+                digest.update(name.encode("utf-8"))
+                digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
 
-    text = json.dumps([__version__, *parts], sort_keys=True, default=str)
+def fingerprint(*parts) -> str:
+    """Short stable digest of job parameters and the code version, used to name stored tables."""
+    text = json.dumps([code_digest(), *parts], sort_keys=True, default=str)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
