@@ -128,4 +128,4 @@ def genre_books(books: DataFrame, book_map: DataFrame, genre: str) -> DataFrame:
 
 def genre_subset(interactions: DataFrame, books: DataFrame, book_map: DataFrame, genre: str) -> DataFrame:
     """Every interactions row (all columns, repeats kept) whose book carries ``genre``."""
-    return interactions.join(genre_books(books, book_map, genre), ITEM, "left_semi")
+    return interactions.join(genre_books(books, book_map, genre), ITEM, "left_semi").select(*interactions.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from folio.operators import encode, prepare, scoring
 from folio.operators.prepare import DEFAULT_WEIGHTS, ITEM, RATING, USER
 from folio.session import store_path
-from folio.sources.stored import load_splits, save_splits, stored
+from folio.sources.stored import load_splits, replace_splits, stored
 from folio.sources.tables import read_table, table_path
 
 EVAL_SPLITS = ("validation", "test")
@@ -33,7 +33,7 @@ def stored_splits(spark: SparkSession, root: str, fraction: float = 1.0, seed: i
     def build() -> DataFrame:
         return prepare.make_splits(_rated(spark, root), fraction, min_count, weights, seed)
 
-    stored(spark, path, build, writer=save_splits)
+    stored(spark, path, build, writer=replace_splits)
     return load_splits(spark, path)
 
 

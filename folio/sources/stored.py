@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from folio.session import is_complete
 
 
-def save_splits(splits: DataFrame, path: str, mode: str = "overwrite") -> None:
+def save_splits(splits: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``(user_id, book_id, rating, split)`` partitioned by ``split``."""
     splits.write.mode(mode).partitionBy("split").parquet(path)
 
 
+def replace_splits(splits: DataFrame, path: str) -> None:
+    """Write splits to a folder this library owns, replacing a half-written earlier attempt."""
+    save_splits(splits, path, mode="overwrite")
+
+
 def load_splits(spark: SparkSession, path: str) -> DataFrame:
     """Read stored splits back with the column order they were made with."""
     return spark.read.parquet(path).select("user_id", "book_id", "rating", "split")
@@ -38,7 +43,7 @@ def stored(spark: SparkSession, path: str, build, writer=None) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def save_factors(factors: DataFrame, path: str, mode: str = "overwrite") -> None:
+def save_factors(factors: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a factor table ``(kind, id, features[, bias])``, partitioned by ``kind``."""
     factors.write.mode(mode).partitionBy("kind").parquet(path)
 
