@@ -12,23 +12,6 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
-def scale(a: Column, s: Column) -> Column:
-    return F.transform(a, lambda x: x * s)
-
-
-def add(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x + y)
-
-
-def sub(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x - y)
-
-
-def to_columns(a: Column, rank: int, prefix: str) -> list[Column]:
-    """Split an array column into ``rank`` scalar columns ``<prefix>0 ..``."""
-    return [a.getItem(d).alias(f"{prefix}{d}") for d in range(rank)]
-
-
 def from_columns(prefix: str, rank: int) -> Column:
     """Pack scalar columns ``<prefix>0 ..`` back into an array."""
     return F.array(*[F.col(f"{prefix}{d}") for d in range(rank)])

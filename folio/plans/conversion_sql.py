@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the conversion jobs: both are exact round trips."""
+"""Expected-result SQL (DuckDB dialect) for the conversion jobs: both are exact round trips."""
 
 from folio.plans.preparation_sql import GENRE_SUBSET_SQL
 

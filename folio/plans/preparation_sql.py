@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the preparation jobs, over views named after the tables.
+"""Expected-result SQL (DuckDB dialect) for the preparation jobs, over views named after the tables.
 
 Each constant states what one job returns in plain SQL; the tests run it in DuckDB and compare
 with the Spark job's rows. The SQL is deliberately direct (global windows, plain joins): it is a

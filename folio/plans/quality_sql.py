@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality reports, the feed conversion and CSV ingestion."""
+"""Expected-result SQL (DuckDB dialect) for the quality reports, the feed conversion and CSV ingestion."""
 
 INTERACTION_QUALITY_REPORT_SQL = """
 SELECT 'rows' AS "check", COUNT(*) AS n FROM interactions

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final tables of the streaming jobs.
+"""Expected-result SQL (DuckDB dialect) for the final tables of the streaming jobs.
 
 A stream's final table must equal a batch statement over everything that arrived; these state it.
 """
