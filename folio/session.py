@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -83,4 +84,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     only recomputes from the last stored step.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # keep the rows while they are counted, so writing the checkpoint reads them back instead of
+    # recomputing the whole plan a second time
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
