@@ -17,7 +17,7 @@ from folio.sources.tables import read_table
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def _checks(df: DataFrame, pairs: list[tuple[str, Column]]) -> DataFrame:
+def _check_rows(df: DataFrame, pairs: list[tuple[str, Column]]) -> DataFrame:
     """One ``(check, n)`` row per named aggregate of ``df``."""
     agg = df.agg(*[c.cast("long").alias(name) for name, c in pairs])
     rows = F.explode(F.array(*[F.struct(F.lit(name).alias("check"), F.col(name).alias("n")) for name, _ in pairs]))
@@ -42,7 +42,7 @@ def interaction_quality_report(spark: SparkSession, root: str) -> DataFrame:
     inter = read_table(spark, root, "interactions")
     cols = inter.columns
     distinct_rows = inter.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    simple = _checks(distinct_rows, [
+    simple = _check_rows(distinct_rows, [
         ("rows", F.sum("_c")),
         ("null_rating", _weighted(F.col(RATING).isNull())),
         ("null_is_read", _weighted(F.col("is_read").isNull())),
@@ -53,11 +53,11 @@ def interaction_quality_report(spark: SparkSession, root: str) -> DataFrame:
         ("repeated_rows", F.sum("_c") - F.count(F.lit(1))),
     ])
     pairs = distinct_rows.groupBy(USER, ITEM).agg(F.sum("_c").alias("_c"))
-    repeated_pairs = _checks(pairs, [("repeated_pairs", F.sum("_c") - F.count(F.lit(1)))])
+    repeated_pairs = _check_rows(pairs, [("repeated_pairs", F.sum("_c") - F.count(F.lit(1)))])
     users = read_table(spark, root, "user_map").select(USER)
     books = read_table(spark, root, "book_map").select(ITEM)
-    unknown_users = _checks(distinct_rows.join(users, USER, "left_anti"), [("unknown_users", _weighted(F.lit(True)))])
-    unknown_books = _checks(distinct_rows.join(books, ITEM, "left_anti"), [("unknown_books", _weighted(F.lit(True)))])
+    unknown_users = _check_rows(distinct_rows.join(users, USER, "left_anti"), [("unknown_users", _weighted(F.lit(True)))])
+    unknown_books = _check_rows(distinct_rows.join(books, ITEM, "left_anti"), [("unknown_books", _weighted(F.lit(True)))])
     return simple.unionByName(repeated_pairs).unionByName(unknown_users).unionByName(unknown_books)
 
 
@@ -65,7 +65,7 @@ def shelf_feed_quality(spark: SparkSession, root: str) -> DataFrame:
     """``(check, n)`` counts of repeats, superseded versions, unknown ids and inconsistent times."""
     feed = read_table(spark, root, "shelf_events")
     distinct_rows = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_c"))
-    simple = _checks(distinct_rows, [
+    simple = _check_rows(distinct_rows, [
         ("rows", F.sum("_c")),
         ("repeated_rows", F.sum("_c") - F.count(F.lit(1))),
         ("updated_before_added", _weighted(F.col("date_updated") < F.col("date_added"))),
@@ -74,12 +74,12 @@ def shelf_feed_quality(spark: SparkSession, root: str) -> DataFrame:
     ])
     versions = distinct_rows.select("review_id", "date_updated").distinct()
     per_entry = versions.groupBy("review_id").agg(F.count(F.lit(1)).alias("_v"))
-    superseded = _checks(per_entry, [("superseded", F.sum("_v") - F.count(F.lit(1)))])
+    superseded = _check_rows(per_entry, [("superseded", F.sum("_v") - F.count(F.lit(1)))])
     users = read_table(spark, root, "user_map").select(F.col("external_id").alias("user_id"))
     books = read_table(spark, root, "book_map").select(F.col("external_id").alias("book_id"))
-    unknown_readers = _checks(distinct_rows.join(users, "user_id", "left_anti"),
+    unknown_readers = _check_rows(distinct_rows.join(users, "user_id", "left_anti"),
                               [("unknown_readers", _weighted(F.lit(True)))])
-    unknown_books = _checks(distinct_rows.join(books, "book_id", "left_anti"),
+    unknown_books = _check_rows(distinct_rows.join(books, "book_id", "left_anti"),
                             [("unknown_books", _weighted(F.lit(True)))])
     return simple.unionByName(superseded).unionByName(unknown_readers).unionByName(unknown_books)
 
