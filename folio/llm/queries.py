@@ -9,12 +9,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.contamination import find_contamination
+from folio.llm.html import render_pages
+from folio.llm.language import fit_languages, identify_languages
+from folio.llm.licenses import scan_licenses
+from folio.llm.neighbours import nearest
+from folio.llm.packing import pack_sequences
+from folio.llm.passages import remove_repeated_passages
+from folio.llm.sentencepiece import encode_texts
+from folio.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """The part of the data that a document belongs to, from 0 to ``folds - 1``."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(folds))
+
+
 def ids_digest(ids: Column) -> Column:
     """SHA-256 of ids sorted as strings and joined by commas."""
     return F.sha2(F.array_join(F.array_sort(ids.cast("array<string>")), ","), 256)
@@ -31,3 +44,53 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         ids_digest(F.col("item_ids")).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in all documents, with their coverage and place."""
+    return scan_licenses(table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every page."""
+    return render_pages(table(spark, root, "pages"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three of four parts of the documents."""
+    docs = table(spark, root, "documents")
+    found = identify_languages(docs, fit_languages(docs.where(fold(4) != 2)))
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is left without passages of 35 words that also occur elsewhere."""
+    rest = remove_repeated_passages(table(spark, root, "documents"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, learned from two of three parts of the labelled ones."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    labels = table(spark, root, "labels").where(fold(3) != 1).select("doc_id", "toxic")
+    scores = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    return scores.select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest(table(spark, root, "embeddings"), "vec_id % 20 = 0", 20)
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its exact text."""
+    encoded = encode_texts(table(spark, root, "documents"), check=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "exact")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as packed training sequences of 2048 ids."""
+    return pack_sequences(encode_texts(table(spark, root, "documents")), 2048)
