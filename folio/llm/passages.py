@@ -13,13 +13,14 @@ over several buckets, which then settle by a digest of each window what they cou
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from folio.llm.text import SPACED, Words, chunks, ragged, raw, rolling, signed, store, words_of
 
@@ -31,11 +32,11 @@ TOGETHER = 4_096
 KEY = ["id", "digest"]
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with two numbers that name a row by its id and text."""
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+def keyed(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """``doc_id``, ``text`` and the columns ``keep`` with two numbers that name a row by its id and text."""
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *keep)
     return rows.select(
-        F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(F.isnull("doc_id"), "text").alias("digest"), "doc_id", "text"
+        F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(F.isnull("doc_id"), "text").alias("digest"), "doc_id", "text", *keep
     )
 
 
@@ -169,15 +170,15 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     return stretches.union(lone.where("not settled").join(again, "window").select(*KEY, "first", "end"))
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, width: int = 35, keep: Sequence[str] = ()) -> DataFrame:
     """Takes every word out of ``docs`` (``doc_id, text``) that stands in a repeated run of ``width`` words.
 
     A run is repeated if the same words also start anywhere else, in the same text or another; all of its
     places are cleared. Returns ``doc_id``, ``text`` (the rest of the text as it was), ``n_words`` and
     ``n_removed`` for each row. Null texts stay null; a row that occurs twice is a copy of itself, so
-    both lose their repeated words; null ids are kept.
+    both lose their repeated words; null ids are kept. The columns named in ``keep`` follow unchanged.
     """
-    rows = keyed(docs)
+    rows = keyed(docs, [*keep])
     stretches = repeated_windows(rows, width).groupBy(*KEY).agg(F.collect_set(F.struct("first", "end")).alias("stretches"))
 
     def clear(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,13 +191,15 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
             begin = words.bounds[np.repeat(np.arange(len(lists)), numbers)]
             gone = np.flatnonzero(covered(begin + first, begin + end, len(text)))
             until = np.minimum(np.append(words.starts, len(data))[gone + 1], bounds[text[gone] + 1])
-            keep = ~covered(words.starts[gone], until, len(data))
-            offsets = np.concatenate(([0], np.cumsum(keep)))[bounds].astype(np.int32)
-            left = pa.StringArray.from_buffers(batch.num_rows, pa.py_buffer(offsets), pa.py_buffer(data[keep]))
+            stays = ~covered(words.starts[gone], until, len(data))
+            offsets = np.concatenate(([0], np.cumsum(stays)))[bounds].astype(np.int32)
+            left = pa.StringArray.from_buffers(batch.num_rows, pa.py_buffer(offsets), pa.py_buffer(data[stays]))
             left = pc.if_else(batch["text"].is_null(), pa.scalar(None, pa.string()), left)
             removed = np.bincount(text[gone], minlength=batch.num_rows)
             columns = [batch["doc_id"], left, pa.array(words.counts(), pa.int64()), pa.array(removed, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "n_removed"])
+            columns += [batch[name] for name in keep]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "n_removed", *keep])
 
-    joined = rows.join(stretches, KEY, "left").select("doc_id", "text", "stretches")
-    return joined.mapInArrow(clear, "doc_id long, text string, n_words long, n_removed long")
+    joined = rows.join(stretches, KEY, "left").select("doc_id", "text", "stretches", *keep)
+    schema = T.StructType.fromDDL("doc_id long, text string, n_words long, n_removed long")
+    return joined.mapInArrow(clear, T.StructType([*schema, *(rows.schema[name] for name in keep)]))

@@ -16,7 +16,8 @@ from folio.llm.neighbours import nearest
 from folio.llm.packing import pack_sequences
 from folio.llm.passages import remove_repeated_passages
 from folio.llm.sentencepiece import encode_texts
-from folio.llm.toxicity import fit_toxicity, score_toxicity
+from folio.llm.similar import similar_documents
+from folio.llm.toxicity import fit_toxicity, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -70,13 +71,18 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return rest.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 between their four-word runs."""
+    return similar_documents(table(spark, root, "documents"), width=4, percent=85)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, learned from two of three parts of the labelled ones."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     labels = table(spark, root, "labels").where(fold(3) != 1).select("doc_id", "toxic")
-    scores = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
-    return scores.select(
-        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    score = toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    return docs.select("doc_id", (fold(3) == 1).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int")
     )
 
 

@@ -16,15 +16,16 @@ from __future__ import annotations
 
 import itertools
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-from folio.llm.text import chunks, store
+from folio.llm.text import chunks, list_array, store
 
 DECAY = 0.6
 #: Letters that a subsequence may stretch over.
@@ -269,31 +270,29 @@ def fit_toxicity(labelled: DataFrame, texts: int = 10_000, words: int = 60_000)
         good = {bytes(r["word"]): r["harmless"] for r in common if bytes(r["word"]) not in bad}
         if bad and good:
             weights = fit_words(bad, good)
-    features = _features(rows.select("text", F.col("toxic").alias("key")), weights).toArrow()
-    x = np.array(features["features"].to_pylist(), float).reshape(len(features), -1)
-    return ToxicityModel(weights, fit_texts(x, np.asarray(features["key"])) if len(x) else np.zeros(6))
+    described = rows.select("toxic", arrow_udf(_described(rows, weights), "array<double>")("text").alias("features")).toArrow()
+    x = np.array(described["features"].to_pylist(), float).reshape(len(described), -1)
+    return ToxicityModel(weights, fit_texts(x, np.asarray(described["toxic"])) if len(x) else np.zeros(6))
 
 
-def _features(texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    sent = texts.sparkSession.sparkContext.broadcast(weights)
+def _described(rows: DataFrame, weights: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    sent = rows.sparkSession.sparkContext.broadcast(weights)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, limit=32 << 20):
-            found = text_features(batch["text"].to_pylist(), sent.value)
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), found.shape[1]).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch["key"], lists], ["key", "features"])
+    def describe(texts: pa.Array) -> pa.Array:
+        parts = chunks([pa.RecordBatch.from_arrays([texts], ["text"])], limit=16 << 20)
+        found = [text_features(part["text"].to_pylist(), sent.value) for part in parts]
+        flat = np.concatenate([np.zeros((0, 5)), *found])
+        return list_array(flat.ravel(), np.full(len(flat), flat.shape[1]), pa.float64())
 
-    return texts.select("text", F.col("key").cast("long")).mapInArrow(run, "key long, features array<double>")
+    return describe
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) for each row of ``docs`` (``doc_id, text``).
+def toxicity(docs: DataFrame, model: ToxicityModel) -> Column:
+    """The score (0 to 1) of the column ``text`` of ``docs``.
 
-    Null and empty texts have no toxic word and get the score of a harmless text. Repeated rows get the
-    same score, and null ids are kept.
+    Null and empty texts have no toxic word and get the score of a harmless text.
     """
-    found = _features(docs.select(F.col("text").cast("string"), F.col("doc_id").alias("key")), model.subsequences)
-    total = F.lit(float(model.text[-1]))
-    for k, weight in enumerate(model.text[:-1]):
-        total = total + F.col("features")[k] * float(weight)
-    return found.select(F.col("key").alias("doc_id"), (1 / (1 + F.exp(-total))).alias("score"))
+    features = arrow_udf(_described(docs, model.subsequences), "array<double>")(F.col("text").cast("string"))
+    weights = F.array(*(F.lit(float(x)) for x in model.text))
+    products = F.zip_with(F.concat(features, F.array(F.lit(1.0))), weights, lambda x, y: x * y)
+    return 1 / (1 + F.exp(-F.aggregate(products, F.lit(0.0), lambda total, x: total + x)))
