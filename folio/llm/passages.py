@@ -110,7 +110,8 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, [*KEY, "minimiser", "start", "windows"])
 
     places = store(docs.select(*KEY, "text").mapInArrow(lead, "id long, digest long, minimiser long, start int, windows int"))
-    often = places.groupBy("minimiser").agg(F.count("*").alias("places")).where("places > 1")
+    # stored, so that the join below has a shuffle of its own, which Spark can split at frequent minimisers
+    often = store(places.groupBy("minimiser").agg(F.count("*").alias("places")).where("places > 1"))
     parts = F.ceil(F.col("places") / TOGETHER)
     marked = store(
         places.join(often, "minimiser").select(
