@@ -23,8 +23,7 @@ TOXIC = 0.7
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leaves out documents that a model trained on the labelled ones takes for toxic."""
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return docs.where(toxicity(docs, model) < TOXIC)
 
 

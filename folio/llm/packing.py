@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from folio.llm.text import list_array, ragged
 
-#: Tokens that are packed together; bounds a task's memory to about a gigabyte at any partition size.
-POOL = 1 << 25
+#: Tokens that are packed together; bounds a task's memory at any partition size.
+POOL = 1 << 22
 
 PACKED = (
     "n_rows int, ids binary, positions binary, cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"

@@ -80,7 +80,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, learned from two of three parts of the labelled ones."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     labels = table(spark, root, "labels").where(fold(3) != 1).select("doc_id", "toxic")
-    score = toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    score = toxicity(docs, fit_toxicity(docs, labels))
     return docs.select("doc_id", (fold(3) == 1).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int")
     )

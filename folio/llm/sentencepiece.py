@@ -27,7 +27,7 @@ MARK = 0xFF
 #: What a byte without a piece of its own costs, beyond the rarest piece.
 BYTE_COST = 10.0
 #: Rows of one dynamic programme; bounds its memory.
-ROWS = 1 << 16
+ROWS = 1 << 15
 SYMBOLS = np.random.default_rng(7).integers(1, 1 << 64, 256, np.uint64)
 
 
@@ -169,7 +169,7 @@ def encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndar
     ids, numbers, order = [], [], []
     for low, high in zip(edges[:-1], edges[1:], strict=True):
         length = int(lengths[by_length[low]])
-        step = max(1, min(ROWS, (1 << 21) // length))
+        step = max(1, min(ROWS, (1 << 20) // length))
         for first in range(low, high, step):
             own = by_length[first : min(first + step, high)]
             found, number = segment(letters[starts[own][:, None] + np.arange(length)], vocabulary)
@@ -203,7 +203,7 @@ def encode_texts(docs: DataFrame, model: str | None = None, check: bool = False)
     schema = "doc_id long, ids array<int>" + ", exact boolean" * check
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, limit=32 << 20):
+        for batch in chunks(batches, limit=12 << 20):
             texts = batch["text"]
             ids, numbers = encode(texts, vocabulary)
             offsets = np.concatenate(([0], np.cumsum(numbers))).astype(np.int32)

@@ -1,8 +1,9 @@
 """Groups documents whose sets of word n-grams overlap, without comparing all pairs.
 
 Documents with equal sets count as one. Others can only be linked if their sets differ in few places:
-when the n-grams are dealt into more parts than there may be differences, some part is the same in both.
-Signatures of such parts bring possible partners together, and rows that share a part by chance are rare.
+when the n-grams are dealt into more parts than there may be differences, several parts are the same in both.
+Only documents with enough parts that also occur elsewhere go on, which leaves out those that merely share a
+passage or a common phrase with others.
 
 Inside a group of possible partners an inverted index answers how often each document occurs in the lists
 of another one's n-grams (the T-occurrence problem, solved by DivideSkip): the short lists are merged in
@@ -11,17 +12,17 @@ order, and only documents that come up there are looked up in the long lists by
 
 from __future__ import annotations
 
+import functools
 import heapq
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.components import connected_components
-from folio.llm.text import SPACED_LOWER, chunks, list_array, ragged, rolling, scramble, signed, store, words_of
+from folio.llm.text import SPACED_LOWER, chunks, ragged, rolling, scramble, signed, store, words_of
 
 #: Rows whose signatures one task sorts at once.
 SORTED = 2_000_000
@@ -30,6 +31,21 @@ BLOCK = 4096
 #: Largest sizes of two classes of sets have this ratio.
 RATIO = 1.5
 SALT = np.uint64(0xA0761D6478BD642F)
+#: The last bits of a signature have the size class of its set.
+LEVELS = 64
+
+
+def shared_parts(differences):
+    """How many parts two linked sets have in common at least, when they may differ in so many places."""
+    return 2 + differences // 10
+
+
+def size_borders(largest: int) -> np.ndarray:
+    """The smallest size in each class, up to two classes beyond that of the largest set."""
+    borders = [1]
+    while len(borders) < 3 or borders[-3] <= largest:
+        borders.append(max(borders[-1] + 1, int(borders[-1] * RATIO)))
+    return np.array(borders)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,20 +80,17 @@ def set_ids(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def part_signatures(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the parts of each set, and their number per set.
 
-    Sets linked at ``percent`` share at least one. Sets are classed by size, and a set near the upper end
-    of its class also takes part in the next one.
+    Sets linked at ``percent`` have at least ``shared_parts`` of them in common. Sets are classed by size, and
+    a set near the upper end of its class also takes part in the next one.
     """
-    borders = [1]
-    while borders[-1] <= sizes.max(initial=1):
-        borders.append(max(borders[-1] + 1, int(borders[-1] * RATIO)))
-    borders = np.array([*borders, max(borders[-1] + 1, int(borders[-1] * RATIO))])
+    borders = size_borders(int(sizes.max(initial=1)))
     own = np.searchsorted(borders, sizes, "right") - 1
-    next_too = (sizes > 0) & (100 * sizes >= percent * borders[np.minimum(own + 1, len(borders) - 1)])
+    next_too = (sizes > 0) & (100 * sizes >= percent * borders[own + 1])
     row = np.concatenate((np.flatnonzero(sizes > 0), np.flatnonzero(next_too)))
     level = np.concatenate((own[sizes > 0], own[next_too] + 1))
-    differences = (100 - percent) * (borders[np.minimum(level + 1, len(borders) - 1)] - 1) // percent
-    spare = 1 + differences // 20
-    parts = differences + spare
+    differences = (100 - percent) * (borders[level + 1] - 1) // percent
+    common = shared_parts(differences)
+    parts = differences + 2 * common - 1
     first = np.cumsum(parts) - parts
     begins = (np.cumsum(sizes) - sizes)[row]
     which = ragged(begins, sizes[row])
@@ -92,24 +105,13 @@ def part_signatures(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
     label = (level[entry] << 32 | np.arange(len(entry)) - first[entry]).astype(np.uint64)
     signature = scramble(scramble(sums[ends] - sums[ends - held] + held.astype(np.uint64)) ^ scramble(label + SALT))
     empty = np.bincount(entry, held == 0, minlength=len(row))
-    used = (held > 0) | (empty >= spare)[entry]
+    signature = signature & ~np.uint64(LEVELS - 1) | level[entry].astype(np.uint64)
+    used = (held > 0) | (empty >= common)[entry]
     owner = row[entry[used]]
     order = np.argsort(owner, kind="stable")
     return signature[used][order], np.bincount(owner, minlength=len(sizes))
 
 
-def stars(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first row of every signature, and distinct pairs of its node with each other node of the signature."""
-    order = np.lexsort((node, signature))
-    signature, node = signature[order], node[order]
-    new = np.ones(len(order), bool)
-    new[1:] = signature[1:] != signature[:-1]
-    first = np.flatnonzero(new)
-    head = np.repeat(node[first], np.diff(np.append(first, len(node))))
-    pairs = np.unique(np.column_stack((head, node))[head != node], axis=0)
-    return order[first], pairs[:, 0], pairs[:, 1]
-
-
 def merged(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Entries of ascending lists in order, and the number of lists that have each."""
     if sum(map(len, lists)) <= 512:
@@ -175,45 +177,50 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         raise ValueError("percent must lie between 70 and 100")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(signatures_too: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             grams, sizes = shingle_sets(batch["text"], width)
+            node = signed(set_ids(grams, sizes))
+            if not signatures_too:
+                columns = [batch["doc_id"], pa.array(sizes), pa.array(node)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node"])
+                continue
             signatures, number = part_signatures(grams, sizes, percent)
-            lists = list_array(signed(signatures), number, pa.int64())
-            columns = [batch["doc_id"], pa.array(sizes), pa.array(signed(set_ids(grams, sizes))), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "signatures"])
-
-    sets = store(docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, signatures array<long>"))
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch["signatures"]
-            signature = np.asarray(lists.flatten())
-            node = np.repeat(np.asarray(batch["node"]), np.diff(np.asarray(lists.offsets)))
-            first, one, other = stars(signature, node)
-            known = np.arange(len(first) + len(one)) < len(first)
-            columns = [
-                pa.array(np.concatenate((signature[first], one * 31 + other))),
-                pa.array(np.concatenate((node[first], one))),
-                pa.array(np.concatenate((node[first], other)), mask=known),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["signature", "a", "b"])
+            columns = [pa.array(signed(signatures)), pa.array(np.repeat(node, number))]
+            yield pa.RecordBatch.from_arrays(columns, ["signature", "node"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(batches, pa.schema([(x, pa.int64()) for x in ("signature", "a", "b")]))
-        done = held.filter(pc.is_valid(held["b"]))
-        rest = held.filter(pc.is_null(held["b"]))
-        _, one, other = stars(np.asarray(rest["signature"]), np.asarray(rest["a"]))
-        pairs = [np.concatenate((x, np.asarray(done[name]))) for name, x in (("a", one), ("b", other))]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["a", "b"])
-
-    total = sets.agg(F.sum(F.size("signatures"))).first()[0] or 0
-    met = sets.select("node", "signatures").mapInArrow(combine, "signature long, a long, b long")
-    met = met.repartition(max(1, -(-total // SORTED)), "signature").mapInArrow(meet, "a long, b long")
-    near = connected_components(met)
+        held = pa.Table.from_batches(batches, pa.schema([("signature", pa.int64()), ("node", pa.int64())]))
+        signature, node = np.asarray(held["signature"]), np.asarray(held["node"])
+        order = np.argsort(signature, kind="stable")
+        signature, node = signature[order], node[order]
+        same = signature[1:] == signature[:-1]
+        often = np.flatnonzero(np.append(same, False) | np.append(False, same))
+        signature, node = signature[often], node[often]
+        order = np.lexsort((node, signature))
+        signature, node = signature[order], node[order]
+        new = np.ones(len(node), bool)
+        new[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
+        signature, node = signature[new], node[new]
+        first = np.flatnonzero(np.diff(signature, prepend=signature[:1] - 1))
+        number = np.diff(np.append(first, len(node)))
+        keep = np.repeat(number > 1, number)
+        columns = [signature[keep], node[keep], np.repeat(node[first], number)[keep]]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["signature", "node", "head"])
+
+    sets = store(docs.mapInArrow(functools.partial(describe, False), "doc_id long, n_shingles long, node long"))
+    scale = sets.agg(F.sum("n_shingles"), F.max("n_shingles")).first()
+    parts = max(1, int(0.4 * (scale[0] or 0)) // SORTED)
+    met = docs.mapInArrow(functools.partial(describe, True), "signature long, node long")
+    met = store(met.repartition(parts, "signature").mapInArrow(meet, "signature long, node long, head long"))
+    borders = size_borders(scale[1] or 1)
+    needed = [int(shared_parts((100 - percent) * (x - 1) // percent)) for x in borders[1:].tolist()]
+    level = F.col("signature").bitwiseAND(LEVELS - 1).cast("int")
+    strong = met.groupBy("node", level.alias("level")).agg(F.count("*").alias("n"))
+    strong = strong.where(F.col("n") >= F.array(*map(F.lit, needed))[F.col("level")]).select("node").distinct()
+    near = connected_components(met.join(strong, "node").select(F.col("node").alias("a"), F.col("head").alias("b")))
     near = near.union(near.select(F.col("root").alias("node"), "root").distinct())
-
-    chosen = sets.join(near, "node").groupBy("node", "root").agg(F.min("doc_id").alias("doc_id"))
+    chosen = sets.join(near.join(strong, "node"), "node").groupBy("node", "root").agg(F.min("doc_id").alias("doc_id"))
     blocks = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     chosen = store(chosen.join(blocks, "root"))
     buckets = max(1, chosen.count() // BLOCK)

@@ -240,15 +240,17 @@ def toxic_words(counts: list[tuple[bytes, int, int]], toxic: int, harmless: int,
     return {word: here for _, word, here in sorted(found, reverse=True)[:most]}
 
 
-def fit_toxicity(labelled: DataFrame, texts: int = 10_000, words: int = 60_000) -> ToxicityModel:
-    """Trains on about ``texts`` rows of ``labelled`` (``text, toxic``) and the ``words`` most frequent harmless words.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = 10_000, words: int = 60_000) -> ToxicityModel:
+    """Trains on about ``texts`` documents with a label and the ``words`` most frequent harmless words.
 
-    Rows are chosen by a hash of the text. Without both a toxic and a harmless text, every score is the
-    share of toxic texts.
+    ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, toxic``. The labels are chosen by a hash of the
+    id, which bounds what is sent to every task. Without a label of either kind, every score is alike.
     """
-    rows = labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int")).dropna()
-    total = rows.count()
-    rows = store(rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1, texts / max(1, total)) * (1 << 30))))
+    labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
+    share = int(min(1, texts / max(1, labels.count())) * (1 << 30))
+    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
+    rows = store(rows.join(F.broadcast(labels), "doc_id").select("text", "toxic"))
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
