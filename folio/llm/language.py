@@ -129,7 +129,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     the language that comes first in the alphabet.
     """
     names = np.array([*prototypes, "und"], object)
-    table = np.array([*prototypes.values()], np.float32).reshape(len(prototypes), -1)
+    table = np.array([*prototypes.values()], np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):

@@ -273,8 +273,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = 10_000, words:
         if bad and good:
             weights = fit_words(bad, good)
     described = rows.select("toxic", arrow_udf(_described(rows, weights), "array<double>")("text").alias("features")).toArrow()
-    x = np.array(described["features"].to_pylist(), float).reshape(len(described), -1)
-    return ToxicityModel(weights, fit_texts(x, np.asarray(described["toxic"])) if len(x) else np.zeros(6))
+    if not len(described):
+        return ToxicityModel(weights, np.zeros(6))
+    features = np.array(described["features"].to_pylist(), float)
+    return ToxicityModel(weights, fit_texts(features, np.asarray(described["toxic"])))
 
 
 def _described(rows: DataFrame, weights: np.ndarray) -> Callable[[pa.Array], pa.Array]:
