@@ -125,7 +125,7 @@ def _eval_split_names(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(s,) for s in EVAL_SPLITS], "split string")
 
 
-def cold_heldout_report(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
+def cold_heldout_report(spark: SparkSession, root: str, fraction: float = 1.0) -> DataFrame:
     """Held-out rows and users per evaluation split lost because the user or book is unseen."""
     splits = stored_splits(spark, root, fraction)
     train = training_rows(splits)
@@ -195,7 +195,7 @@ def genre_subset(spark: SparkSession, root: str, genre: str = "poetry") -> DataF
     )
 
 
-def top_actual_items(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def top_actual_items(spark: SparkSession, root: str, k: int = 500) -> DataFrame:
     """Each evaluated user's held-out books ranked by rating, ties sharing a rank, rank <= k."""
     ranked = scoring.top_actual(heldout_rows(stored_splits(spark, root)), k)
     return ranked.select(USER, "split", ITEM, RATING, F.col("rnk").cast("int").alias("rnk"))

@@ -113,7 +113,6 @@ WITH rated AS (
               WHEN {_SPLIT_HASH} < 0.8 THEN 'validation' ELSE 'test' END AS cohort,
          ROW_NUMBER() OVER (PARTITION BY r.user_id ORDER BY r.book_id, r.rating) AS rn
   FROM rated r SEMI JOIN active a ON r.user_id = a.user_id
-  WHERE {_SAMPLE_HASH} < 0.1
 ), splits AS (
   SELECT user_id, book_id, rating,
          CASE WHEN cohort = 'train' OR rn % 2 = 1 THEN 'train' ELSE cohort END AS split

@@ -7,10 +7,8 @@ machine-local folder: when the session names none, jobs that need storage fail w
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,28 +29,38 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-@functools.lru_cache(maxsize=1)
-def code_digest() -> str:
-    """Digest of this package's source, so stored tables are never reused across code changes."""
-    root = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(f for f in files if f.endswith(".py")):
-            with open(os.path.join(folder, name), "rb") as fh:
-                digest.update(name.encode("utf-8"))
-                digest.update(fh.read())
-    return digest.hexdigest()[:12]
+#: Raised by hand when the layout or meaning of stored tables changes.
+STORE_VERSION = 2
 
 
 def fingerprint(*parts) -> str:
-    """Short stable digest of job parameters and the code version, used to name stored tables."""
-    text = json.dumps([code_digest(), *parts], sort_keys=True, default=str)
+    """Short stable digest of job parameters, used to name stored tables."""
+    text = json.dumps([STORE_VERSION, *parts], sort_keys=True, default=str)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def store_path(spark: SparkSession, kind: str, *parts) -> str:
-    """A folder for a stored table of ``kind`` identified by ``parts``."""
-    return f"{checkpoint_root(spark)}/folio/{kind}/{fingerprint(*parts)}"
+def input_state(spark: SparkSession, path: str) -> list[int]:
+    """File count, total length and latest change of the table at ``path``; it changes when the table is replaced."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    files, count, length, changed = fs.listFiles(hpath, True), 0, 0, 0
+    while files.hasNext():
+        status = files.next()
+        count, length = count + 1, length + status.getLen()
+        changed = max(changed, status.getModificationTime())
+    return [count, length, changed]
+
+
+def store_path(spark: SparkSession, kind: str, table: str, *parts) -> str:
+    """A folder for what a job of ``kind`` derives from the present rows of ``table`` with the parameters ``parts``."""
+    return f"{checkpoint_root(spark)}/folio/{kind}/{fingerprint(table, input_state(spark, table), *parts)}"
+
+
+def stream_path(spark: SparkSession, kind: str, table: str) -> str:
+    """A folder for the state of a stream over ``table``, which stays the same while the table grows."""
+    return f"{checkpoint_root(spark)}/folio/{kind}/{fingerprint(table)}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -72,6 +80,13 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """True when ``path`` holds a committed partition by ``column``; leftovers of a stopped write do not count."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"{column}=*")
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return bool(found)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Parquet write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
