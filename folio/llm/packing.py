@@ -7,7 +7,7 @@ sequences are found by a segment tree over their free places. No token is droppe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.llm.sentencepiece import encoder
 from folio.llm.text import list_array, ragged
 
 #: Tokens that are packed together; bounds a task's memory at any partition size.
-POOL = 1 << 22
+POOL = 1 << 21
 
 PACKED = (
     "n_rows int, ids binary, positions binary, cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"
@@ -119,6 +120,26 @@ def matrices(
         )
 
 
+def packer(length: int, rows: int, pad: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that turns record batches of ``doc_id, ids`` into packed matrices; see ``pack_sequences``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, numbers, doc_ids, tokens = [], [], [], 0
+        for batch in batches:
+            lists = batch["ids"]
+            ids.append(np.array(lists.flatten(), np.int32))
+            numbers.append(np.asarray(pc.fill_null(pc.list_value_length(lists), 0)).astype(np.int64))
+            doc_ids.append(batch["doc_id"])
+            tokens += len(ids[-1])
+            if tokens >= POOL:
+                yield from matrices(*map(np.concatenate, (ids, numbers)), pa.concat_arrays(doc_ids), length, rows, pad)
+                ids, numbers, doc_ids, tokens = [], [], [], 0
+        if tokens:
+            yield from matrices(*map(np.concatenate, (ids, numbers)), pa.concat_arrays(doc_ids), length, rows, pad)
+
+    return run
+
+
 def pack_sequences(encoded: DataFrame, length: int = 2048, rows: int = 64, pad: int = 0) -> DataFrame:
     """Packs ``encoded`` (``doc_id, ids``) into matrices of up to ``rows`` sequences of ``length`` ids.
 
@@ -129,22 +150,18 @@ def pack_sequences(encoded: DataFrame, length: int = 2048, rows: int = 64, pad:
     their own, with offset -1. Documents with null or no ids have no segment; a row that occurs twice is
     packed twice. Tasks pack their own documents, so each leaves a few sequences partly filled.
     """
+    kept = encoded.select(F.col("doc_id").cast("long"), "ids").where(F.size("ids") > 0)
+    return kept.mapInArrow(packer(length, rows, pad), PACKED)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, tokens = [], 0
-        for batch in batches:
-            held.append(batch)
-            tokens += len(batch["ids"].flatten())
-            if tokens >= POOL:
-                yield from together(held)
-                held, tokens = [], 0
-        if tokens:
-            yield from together(held)
 
-    def together(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = pa.concat_arrays([batch["ids"] for batch in held])
-        numbers = np.asarray(pc.fill_null(pc.list_value_length(lists), 0)).astype(np.int64)
-        doc_ids = pa.concat_arrays([batch["doc_id"] for batch in held])
-        yield from matrices(np.asarray(lists.flatten()), numbers, doc_ids, length, rows, pad)
+def pack_texts(
+    docs: DataFrame, length: int = 2048, rows: int = 64, pad: int = 0, model: str | None = None
+) -> DataFrame:
+    """Encodes the texts of ``docs`` (``doc_id, text``) and packs them as ``pack_sequences`` does.
 
-    return encoded.select(F.col("doc_id").cast("long"), "ids").where(F.size("ids") > 0).mapInArrow(run, PACKED)
+    Both steps share one Python worker, so the ids never pass through the JVM and a task holds one pool
+    of them at a time.
+    """
+    encode, pack = encoder(model), packer(length, rows, pad)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(lambda batches: pack(encode(batches)), PACKED)

@@ -13,7 +13,7 @@ from folio.llm.html import render_pages
 from folio.llm.language import fit_languages, identify_languages
 from folio.llm.licenses import scan_licenses
 from folio.llm.neighbours import nearest
-from folio.llm.packing import pack_sequences
+from folio.llm.packing import pack_texts
 from folio.llm.passages import remove_repeated_passages
 from folio.llm.sentencepiece import encode_texts
 from folio.llm.similar import similar_documents
@@ -99,4 +99,4 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as packed training sequences of 2048 ids."""
-    return pack_sequences(encode_texts(table(spark, root, "documents")), 2048)
+    return pack_texts(table(spark, root, "documents"), 2048)

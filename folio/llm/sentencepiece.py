@@ -11,7 +11,7 @@ dynamic programme, in which hashes of substrings are looked up among the sorted
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -194,16 +194,12 @@ def decode(ids: np.ndarray, numbers: np.ndarray, vocabulary: Vocabulary) -> pa.A
     return pa.StringArray.from_buffers(len(numbers), *buffers[1:])
 
 
-def encode_texts(docs: DataFrame, model: str | None = None, check: bool = False) -> DataFrame:
-    """``doc_id`` and ``ids`` for each row of ``docs``; with ``check`` also ``exact``, whether decoding returns the text.
-
-    A null text has null ids and an empty one none. Repeated rows and null ids of documents are kept.
-    """
+def encoder(model: str | None = None, check: bool = False) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that turns record batches of ``doc_id, text`` into batches of ``doc_id, ids``; see ``encode_texts``."""
     vocabulary = load_vocabulary(model)
-    schema = "doc_id long, ids array<int>" + ", exact boolean" * check
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, limit=12 << 20):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
             texts = batch["text"]
             ids, numbers = encode(texts, vocabulary)
             offsets = np.concatenate(([0], np.cumsum(numbers))).astype(np.int32)
@@ -213,7 +209,17 @@ def encode_texts(docs: DataFrame, model: str | None = None, check: bool = False)
                 columns.append(pc.equal(decode(ids, numbers, vocabulary), texts))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "exact"][: len(columns)])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    return run
+
+
+def encode_texts(docs: DataFrame, model: str | None = None, check: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` for each row of ``docs``; with ``check`` also ``exact``, whether decoding returns the text.
+
+    A null text has null ids and an empty one none. Repeated rows and null ids of documents are kept.
+    """
+    schema = "doc_id long, ids array<int>" + ", exact boolean" * check
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(encoder(model, check), schema)
 
 
 def decode_ids(encoded: DataFrame, model: str | None = None) -> DataFrame:

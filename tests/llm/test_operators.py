@@ -14,7 +14,7 @@ from folio.llm.html import render
 from folio.llm.language import fit_languages, identify_languages
 from folio.llm.licenses import scan_licenses
 from folio.llm.neighbours import nearest
-from folio.llm.packing import pack_sequences
+from folio.llm.packing import pack_sequences, pack_texts
 from folio.llm.sentencepiece import decode_ids, encode_texts
 from folio.llm.toxicity import fit_toxicity, toxicity
 
@@ -90,7 +90,9 @@ def test_encoding_is_exact_and_packing_loses_nothing(docs):
     encoded = encode_texts(docs)
     assert ordered(decode_ids(encoded).collect()) == ordered((i, t) for i, t, _ in made_up_texts())
     parts, length = {}, 64
-    for row in pack_sequences(encoded, length, 4).collect():
+    packed = pack_sequences(encoded, length, 4).collect()
+    assert pack_texts(docs, length, 4).collect() == packed
+    for row in packed:
         ids, positions, bounds = np.frombuffer(row["ids"], "<i4"), np.frombuffer(row["positions"], "<i4"), row["cu_seqlens"]
         assert len(ids) == row["n_rows"] * length == bounds[-1]
         for low, high, doc, offset in zip(bounds[:-1], bounds[1:], row["doc_ids"], row["doc_offsets"], strict=True):
