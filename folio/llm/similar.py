@@ -215,23 +215,25 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     met = store(met.repartition(parts, "signature").mapInArrow(meet, "signature long, node long, head long"))
     borders = size_borders(scale[1] or 1)
     needed = [int(shared_parts((100 - percent) * (x - 1) // percent)) for x in borders[1:].tolist()]
-    level = F.col("signature").bitwiseAND(LEVELS - 1).cast("int")
-    strong = met.groupBy("node", level.alias("level")).agg(F.count("*").alias("n"))
-    strong = strong.where(F.col("n") >= F.array(*map(F.lit, needed))[F.col("level")]).select("node").distinct()
-    near = connected_components(met.join(strong, "node").select(F.col("node").alias("a"), F.col("head").alias("b")))
-    near = near.union(near.select(F.col("root").alias("node"), "root").distinct())
-    chosen = sets.join(near.join(strong, "node"), "node").groupBy("node", "root").agg(F.min("doc_id").alias("doc_id"))
-    blocks = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    chosen = store(chosen.join(blocks, "root"))
+    met = met.withColumn("level", F.col("signature").bitwiseAND(LEVELS - 1).cast("int"))
+    # a set takes part in each of its size classes on its own, so that classes are not chained to one large group
+    strong = met.groupBy("node", "level").agg(F.count("*").alias("n"))
+    strong = strong.where(F.col("n") >= F.array(*map(F.lit, needed))[F.col("level")])
+    strong = store(strong.select("node", "level", F.xxhash64("node", "level").alias("part")))
+    edges = met.join(strong, ["node", "level"]).select(F.col("part").alias("a"), F.xxhash64("head", "level").alias("b"))
+    near = connected_components(edges).withColumnRenamed("node", "part")
+    near = near.union(near.select(F.col("root").alias("part"), "root").distinct())
+    near = strong.join(near, "part").select("node", "root")
+    blocks = near.groupBy("root").agg(F.count("*").alias("members")).where("members > 1")
+    near = near.join(blocks.select("root", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")), "root")
+    chosen = store(sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(near, "node"))
     buckets = max(1, chosen.count() // BLOCK)
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.xxhash64("root", F.least(x, block), F.greatest(x, block))
     )
-    chosen = chosen.select(
-        "doc_id", "node",
-        F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("root"), F.lit(buckets)))).otherwise(pairs).alias("buckets"),
-    )
+    own = F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("root"), F.lit(buckets)))).otherwise(pairs)
+    chosen = chosen.groupBy("doc_id", "node").agg(F.array_distinct(F.flatten(F.collect_list(own))).alias("buckets"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
