@@ -101,6 +101,8 @@ def _key_counts(rated: DataFrame) -> DataFrame:
 
 
 BOOK_BLOCK = 4096
+#: Occurrences of one key that are made at a time.
+EXPANDED = 4096
 
 
 def _active_keys(rated: DataFrame, min_count: int, fraction: float = 1.0, seed: int = 2,
@@ -133,11 +135,28 @@ def _active_keys(rated: DataFrame, min_count: int, fraction: float = 1.0, seed:
 
 
 def _expand(keys: DataFrame) -> DataFrame:
-    """One row per occurrence of each key, numbered from ``_start`` when present."""
+    """One row per occurrence of each key, numbered from ``_start`` when present.
+
+    A key's occurrences are made in chunks, so no array is as long as a key's repeats.
+    """
+    chunks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_c") - 1, F.lit(EXPANDED).cast("long")))
+    places = F.sequence(F.col("_chunk"), F.least(F.col("_chunk") + EXPANDED, F.col("_c")) - 1)
+    rows = keys.withColumn("_chunk", chunks).withColumn("_place", F.explode(places))
     if "_start" in keys.columns:
-        seq = F.sequence(F.col("_start").cast("int"), (F.col("_start") + F.col("_c") - F.lit(1)).cast("int"))
-        return keys.withColumn("row_number", F.explode(seq))
-    return keys.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_c").cast("int")))).drop("_one")
+        rows = rows.withColumn("row_number", F.col("_start") + F.col("_place"))
+    return rows.drop("_chunk", "_place")
+
+
+def halves(keys: DataFrame) -> DataFrame:
+    """Splits keys with ``_c`` occurrences numbered from ``_start`` into ``_odd`` ones and the others.
+
+    Each half keeps its own number of occurrences in ``_c``, worked out without making any of them.
+    """
+    odd = F.expr("(_start + _c) div 2 - _start div 2")
+    parts = F.array(F.struct(F.lit(True).alias("odd"), odd.alias("n")),
+                    F.struct(F.lit(False).alias("odd"), (F.col("_c") - odd).alias("n")))
+    split = keys.withColumn("_half", F.explode(parts)).where("_half.n > 0")
+    return split.withColumn("_odd", F.col("_half.odd")).withColumn("_c", F.col("_half.n")).drop("_half", "_start")
 
 
 def active_user_interactions(rated: DataFrame, min_count: int = 11) -> DataFrame:
@@ -160,19 +179,19 @@ def cohort_rows(rated: DataFrame, min_count: int = 11, weights: Sequence[float]
 def number_user_rows(rated: DataFrame, min_count: int = 11, fraction: float = 1.0, seed: int = 2) -> DataFrame:
     """Rated rows of active users numbered 1..n per user by ascending book id, then rating."""
     rows = _expand(_active_keys(rated, min_count, fraction, seed, numbered=True))
-    return rows.select(USER, ITEM, RATING, "row_number")
+    return rows.select(USER, ITEM, RATING, F.col("row_number").cast("int").alias("row_number"))
 
 
-def _numbered_cohort_rows(rated, min_count, weights, seed, fraction) -> DataFrame:
-    rows = _expand(_active_keys(rated, min_count, fraction, seed, numbered=True))
-    return rows.select(USER, ITEM, RATING, "row_number", cohort_of(F.col(USER), weights, seed).alias("cohort"))
+def _cohort_halves(rated, min_count, weights, seed, fraction) -> DataFrame:
+    keys = halves(_active_keys(rated, min_count, fraction, seed, numbered=True))
+    return keys.withColumn("cohort", cohort_of(F.col(USER), weights, seed))
 
 
 def holdout_half(rated: DataFrame, min_count: int = 11, weights: Sequence[float] = DEFAULT_WEIGHTS,
                  seed: int = 2, fraction: float = 1.0) -> DataFrame:
     """Validation and test users' rows, odd-numbered 'observed' and even-numbered 'heldout'."""
-    rows = _numbered_cohort_rows(rated, min_count, weights, seed, fraction).where(F.col("cohort") != "train")
-    part = F.when(F.col("row_number") % 2 == 1, F.lit("observed")).otherwise(F.lit("heldout"))
+    rows = _expand(_cohort_halves(rated, min_count, weights, seed, fraction).where(F.col("cohort") != "train"))
+    part = F.when(F.col("_odd"), F.lit("observed")).otherwise(F.lit("heldout"))
     return rows.select(USER, ITEM, RATING, "cohort", part.alias("part"))
 
 
@@ -183,8 +202,8 @@ def make_splits(rated: DataFrame, fraction: float = 1.0, min_count: int = 11,
     ``split`` is 'train' for rows of training users and the observed halves of the others, and
     'validation' or 'test' for the held-out halves.
     """
-    rows = _numbered_cohort_rows(rated, min_count, weights, seed, fraction)
-    split = F.when((F.col("cohort") == "train") | (F.col("row_number") % 2 == 1), F.lit("train")).otherwise(
+    rows = _expand(_cohort_halves(rated, min_count, weights, seed, fraction))
+    split = F.when((F.col("cohort") == "train") | F.col("_odd"), F.lit("train")).otherwise(
         F.col("cohort")
     )
     return rows.select(USER, ITEM, RATING, split.alias("split"))
@@ -195,14 +214,6 @@ def assemble_training(splits: DataFrame) -> DataFrame:
     return splits.where(F.col("split") == "train").select(USER, ITEM, RATING)
 
 
-def assemble_training_from_parts(train_rows: DataFrame, *observed: DataFrame) -> DataFrame:
-    """UNION ALL of training users' rows and observed halves, matched by column name."""
-    out = train_rows.select(USER, ITEM, RATING)
-    for part in observed:
-        out = out.unionByName(part.select(USER, ITEM, RATING))
-    return out
-
-
 def heldout_rows(splits: DataFrame) -> DataFrame:
     """Held-out validation and test rows with their split."""
     return splits.where(F.col("split") != "train").select(USER, ITEM, RATING, "split")

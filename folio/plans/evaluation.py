@@ -70,18 +70,24 @@ def _known(positives: DataFrame, user_factors: DataFrame) -> DataFrame:
 
 
 def catalog_precision_report(splits: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                             ks: Sequence[int] = CATALOG_KS, splits_wanted: Sequence[str] = ALL_SPLITS) -> DataFrame:
+                             ks: Sequence[int] = CATALOG_KS, splits_wanted: Sequence[str] = ALL_SPLITS,
+                             exclude_seen: bool = False) -> DataFrame:
     """``(split, k, precision, users)``: mean precision@k against the whole catalogue.
 
-    Each user's catalogue is ranked once at ``max(ks)``; nothing is excluded, ties go to the lower
-    book id, users without positives are skipped.
+    Each user's catalogue is ranked once at ``max(ks)``; ties go to the lower book id, users without
+    positives are skipped. With ``exclude_seen`` the books of a user's training rows are neither ranked
+    nor positives.
     """
     catalogue = item_factors.select(F.col("id").alias(ITEM))
     positives = _known(catalog_positives(splits, catalogue), user_factors)
     positives = positives.where(F.col("split").isin(list(splits_wanted)))
+    seen = None
+    if exclude_seen:
+        seen = assemble_training(splits).select(USER, ITEM).distinct()
+        positives = positives.join(seen, [USER, ITEM], "left_anti")
     users = positives.select(USER).distinct()
     top = catalog.catalog_top_k(user_factors.join(users.withColumnRenamed(USER, "id"), "id", "left_semi"),
-                                item_factors, max(ks))
+                                item_factors, max(ks), seen)
     per_user = catalog.catalog_precision(top, positives, ks)
     agg = per_user.groupBy("split", "k").agg(F.avg("precision").alias("precision"),
                                              F.count(F.lit(1)).alias("users"))

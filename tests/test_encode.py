@@ -1,6 +1,7 @@
 """Encoders and id mapping on small hand-built tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from folio.operators import encode
 from folio.operators.numbering import number_rows
@@ -57,3 +58,10 @@ def test_genre_match_ignores_case_and_spaces(spark):
     bmap = spark.createDataFrame([(1, "100"), (2, "200"), (3, "300"), (4, "400")], "book_id long, external_id string")
     ids = {r["book_id"] for r in encode.genre_books(books, bmap, "  poeTRY").collect()}
     assert ids == {1, 2}
+
+
+def test_numbering_keeps_extra_columns_and_has_no_gaps(spark):
+    rows = spark.range(200_000).withColumn("extra", F.rand(3))
+    numbered = number_rows(rows, ["id"], "pos", num_partitions=7)
+    wrong = numbered.where("pos <> id + 1").count()
+    assert wrong == 0 and numbered.select("pos").distinct().count() == 200_000

@@ -67,3 +67,9 @@ def test_splits_do_not_depend_on_partitioning(spark, data_dir):
     a = prepare.make_splits(rated)
     b = prepare.make_splits(rated.repartition(13))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_halves_of_a_key_with_billions_of_rows(spark):
+    keys = spark.createDataFrame([(1, 2**32 + 1, 3 * 10**9 + 1), (2, 4, 1), (3, 5, 1)], "user_id long, _start long, _c long")
+    found = {(r["user_id"], r["_odd"]): r["_c"] for r in prepare.halves(keys).collect()}
+    assert found == {(1, True): 1_500_000_001, (1, False): 1_500_000_000, (2, False): 1, (3, True): 1}
