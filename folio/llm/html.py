@@ -25,9 +25,11 @@ ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 
 #: Elements without content.
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their end tag.
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
+#: Elements that can stand in a head; any other one ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that browsers do not show.
 UNSEEN = set("head script style title template noscript iframe noembed noframes object audio video canvas datalist svg".split())
 #: Elements that stand on lines of their own.
@@ -90,13 +92,19 @@ def parse(page: str) -> Element:
                 if len(names) == 1:
                     return
 
+    def add(part: Element | str) -> None:
+        """Adds content to the open element. What cannot stand in a head ends it."""
+        if stack[-1].name == "head" and (part.strip() if isinstance(part, str) else part.name not in IN_HEAD):
+            stack.pop()
+        stack[-1].content.append(part)
+
     while at < size:
         tag = TOKEN.search(page, at)
         if not tag:
-            stack[-1].content.append(html.unescape(page[at:]))
+            add(html.unescape(page[at:]))
             break
         if tag.start() > at:
-            stack[-1].content.append(html.unescape(page[at : tag.start()]))
+            add(html.unescape(page[at : tag.start()]))
         at = tag.end()
         if not tag[2]:
             continue
@@ -112,7 +120,7 @@ def parse(page: str) -> Element:
         if name in CLOSES:
             close(*CLOSES[name])
         element = Element(name, tag[3])
-        stack[-1].content.append(element)
+        add(element)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}[\s/>]", re.IGNORECASE).search(page, at)
             element.content.append(html.unescape(page[at : end.start()] if end else page[at:]))

@@ -165,6 +165,12 @@ def test_page_layout():
     assert render("") == "" and render("<" * 1000 + "<p>" * 2000 + "x").endswith("x")
 
 
+def test_a_head_without_end_tag_ends_before_visible_content():
+    head = "<html><head>\n<meta charset=utf-8><basefont size=3><title>t</title><noscript><img alt=no></noscript>"
+    assert render(f"{head}<body><p>Hello") == render(f"{head}<p>Hello") == render(f"{head}Hello") == "Hello"
+    assert render(f"{head}</head><body>Hello") == "Hello"
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     items = spark.createDataFrame([], "item_id long, text string")
