@@ -47,13 +47,14 @@ CLOSES = {
     "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select", "datalist", "optgroup"}),
     "optgroup": ({"option", "optgroup"}, {"select"}),
-    "td": ({"td", "th"}, {"table", "tr"}),
-    "th": ({"td", "th"}, {"table", "tr"}),
-    "tr": ({"td", "th", "tr", "caption", "colgroup"}, {"table"}),
-    "tbody": ({"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "colgroup"}, {"table"}),
+    "table": ({"table"}, {"td", "th", "caption", "template"}),
 }
-CLOSES["thead"] = CLOSES["tfoot"] = CLOSES["tbody"]
-TABLE_PARTS = set("td th tr tbody thead tfoot caption colgroup".split())
+SECTIONS = {"tbody", "thead", "tfoot"}
+#: Parts of a table, with the open elements in which each can stand. A cell outside of a row begins one.
+TABLE_PARTS = dict.fromkeys(("caption", "colgroup", *SECTIONS), {"table"}) | {"tr": {"table", *SECTIONS}}
+TABLE_PARTS |= dict.fromkeys(("td", "th"), {"table", *SECTIONS, "tr"})
+#: Parts of a table that hold only other parts.
+BETWEEN_CELLS = {"colgroup", *SECTIONS, "tr"}
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "li", "dt", "dd", "option", "optgroup", "legend", "caption"}
 DEEPEST = 200
 
@@ -93,10 +94,27 @@ def parse(page: str) -> Element:
                     return
 
     def add(part: Element | str) -> None:
-        """Adds content to the open element. What cannot stand in a head ends it."""
+        """Adds content to the open element. What cannot stand in a head ends it; what stands between cells joins the table."""
         if stack[-1].name == "head" and (part.strip() if isinstance(part, str) else part.name not in IN_HEAD):
             stack.pop()
-        stack[-1].content.append(part)
+        parent = stack[-1]
+        if parent.name in BETWEEN_CELLS and (part.strip() if isinstance(part, str) else part.name not in TABLE_PARTS):
+            parent = next(x for x in reversed(stack) if x.name == "table")
+        parent.content.append(part)
+
+    def make_room(name: str) -> bool:
+        """Ends what is open inside a table up to where its part ``name`` can stand; false outside of tables."""
+        for depth in range(len(stack) - 1, 0, -1):
+            if stack[depth].name == "template":
+                return False
+            if stack[depth].name in TABLE_PARTS[name]:
+                del stack[depth + 1 :]
+                if name in ("td", "th") and stack[depth].name != "tr":
+                    row = Element("tr")
+                    add(row)
+                    stack.append(row)
+                return True
+        return False
 
     while at < size:
         tag = TOKEN.search(page, at)
@@ -119,13 +137,15 @@ def parse(page: str) -> Element:
             close({"p"}, {"td", "th", "button", "table"})
         if name in CLOSES:
             close(*CLOSES[name])
+        if name in TABLE_PARTS and not make_room(name):
+            continue
         element = Element(name, tag[3])
         add(element)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}[\s/>]", re.IGNORECASE).search(page, at)
             element.content.append(html.unescape(page[at : end.start()] if end else page[at:]))
             at = page.find(">", end.start()) + 1 or size if end else size
-        elif name not in VOID and not tag[3].endswith("/") and len(stack) < DEEPEST:
+        elif name not in VOID and (name in TABLE_PARTS or not tag[3].endswith("/")) and len(stack) < DEEPEST:
             stack.append(element)
     return root
 

@@ -171,6 +171,17 @@ def test_a_head_without_end_tag_ends_before_visible_content():
     assert render(f"{head}</head><body>Hello") == "Hello"
 
 
+def test_tables_keep_text_outside_of_rows_and_cells():
+    whole = "Name  Age\nAnna  7"
+    assert render("<table><thead><th>Name<th>Age</thead><tbody><td>Anna<td>7</table>") == whole
+    assert render("<table><td>Name<td>Age<tr><form><td>Anna<td>7</form></table>") == whole
+    assert render("<table><tr><th>Name<th>Age<tr><div hidden><td>Anna</td><b><td>7</table>") == whole
+    loose = "<table><tr>in a row<td>Name<td>Age</tr><tbody><p>in a section</p><tr><td>Anna<td>7</table>after"
+    assert render(loose) == f"in a row\n\nin a section\n\n{whole}\n\nafter"
+    assert render("<table><colgroup><col>one<td>a<tr><table><td>b</table>") == "one\na\n\nb"
+    assert render("<table><tr><td>a<template><tr><td>no</template><td>b</table>") == "a  b"
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     items = spark.createDataFrame([], "item_id long, text string")
