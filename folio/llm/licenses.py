@@ -7,7 +7,7 @@ which tolerates changed, missing and inserted words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,9 @@ TEMPLATES = {
 GRAM = 3
 WINDOW = 3
 BAND = 8
+ONE = 1 << 32
+#: Places that are aligned at once.
+TOGETHER = 4096
 
 
 def winnow(grams: np.ndarray, window: int = WINDOW) -> np.ndarray:
@@ -61,39 +64,71 @@ def winnow(grams: np.ndarray, window: int = WINDOW) -> np.ndarray:
     return np.unique(np.arange(len(views)) + window - 1 - views.argmin(1))
 
 
-def align(template: np.ndarray, words: np.ndarray, start: int) -> tuple[int, int, int]:
-    """The most words of ``template`` that follow each other in ``words`` near ``start``: number, first and last place.
+def align(
+    template: np.ndarray, words: np.ndarray, bounds: np.ndarray, places: np.ndarray, anchors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most words of ``template`` that follow each other around each of ``places``: number, first and last place.
 
-    Word i of the template may stand up to ``BAND`` places from ``start + i``.
+    Word ``anchors[k]`` of the template stands at ``places[k]``, and the others up to ``BAND`` places from where they
+    would stand in an exact copy, inside the same text. Of equally long matches the one with the fewest inserted words
+    counts.
     """
-    width = 2 * BAND + 1
-    places = start - BAND + np.arange(width)
-    table = np.zeros((len(template) + 1, width + 1), np.int32)
-    same = np.zeros((len(template), width), bool)
+    column = np.arange(2 * BAND + 1)
+    text = np.searchsorted(bounds, places, "right")
+    low, high = bounds[text - 1, None], bounds[text, None]
+    begin, anchors = (places - anchors - BAND)[:, None], anchors[:, None]
+    # A value is the number of matched words times ONE, plus the place of the first of them after ``begin``.
+    table = np.zeros((len(places), len(column) + 1), np.int64)
+    best, last = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
     for i, word in enumerate(template):
-        at = places + i
-        inside = (at >= 0) & (at < len(words))
-        same[i, inside] = words[at[inside]] == word
-        step = np.maximum(table[i, :-1] + same[i], table[i, 1:])
-        table[i + 1, :-1] = np.maximum.accumulate(step)
-    i, j = len(template), int(table[-1, :-1].argmax())
-    most, found = int(table[i, j]), []
-    while i > 0 and j >= 0 and table[i, j]:
-        if j and table[i, j] == table[i, j - 1]:
-            j -= 1
-        elif same[i - 1, j] and table[i, j] == table[i - 1, j] + 1:
-            found.append(int(places[j]) + i - 1)
-            i -= 1
-        else:
-            i, j = i - 1, j + 1
-    return (most, found[-1], found[0]) if found else (0, start, start)
+        at = begin + i + column
+        same = (at >= low) & (at < high) & (words[at.clip(0, len(words) - 1)] == word)
+        same &= (anchors != i) | (column == BAND)
+        before = table[:, :-1]
+        hit = np.where(same & ((before > 0) | (anchors >= i)), np.where(before > 0, before, i + column) + ONE, 0)
+        table[:, :-1] = np.maximum.accumulate(np.where(anchors == i, hit, np.maximum(hit, table[:, 1:])), 1)
+        ends = np.where((hit > 0) & (anchors <= i), hit - i - column, 0)
+        end = ends.argmax(1)
+        value = ends[np.arange(len(ends)), end]
+        last = np.where(value > best, begin[:, 0] + i + end, last)
+        best = np.maximum(best, value)
+    most = -(-best // ONE)
+    return most, last - (most * ONE - best), last
+
+
+def matched(template: np.ndarray, words: np.ndarray) -> tuple[int, ...]:
+    """Places in ``words`` of the most words of ``template`` that follow each other there."""
+    words, best = words.tolist(), [()] * (len(words) + 1)
+    for word in template.tolist():
+        row = [()]
+        for place, other in enumerate(words):
+            row.append(max(best[place] + (place,) if other == word else (), best[place + 1], row[-1], key=len))
+        best = row
+    return best[-1]
+
+
+def best_notices(found: Iterable[tuple[int, int, int, int]], notices: list[np.ndarray], words: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Leaves out matches that owe half of their words or more to better ones.
+
+    Templates contain each other, so one notice can match several. ``found`` has the first and last place, the number of
+    matched words and the template of each match. Better ones have more matched words less the inserted ones, then a higher
+    share of the template.
+    """
+    kept, taken = [], set()
+    for first, last, most, i in sorted(set(found), key=lambda x: (x[1] - x[0] - 2 * x[2], -x[2] / len(notices[x[3]]), x)):
+        free = [place not in taken for place in range(first, last + 1)]
+        own = matched(notices[i], words[first : last + 1]) if any(free) and not all(free) else range(len(free))
+        if 2 * sum(free[place] for place in own) > len(own):
+            kept.append((first, last, most, i))
+            taken.update(range(first, last + 1))
+    return sorted(kept)
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
     """Notices in ``docs`` (``doc_id, text``) that cover at least the share ``least`` of a template's words.
 
     Returns ``doc_id, license, coverage, first_word, last_word`` for every place where a notice stands,
-    with words counted from 0. Null and empty texts have none, repeated rows repeat theirs, and null ids
+    with words counted from 0. Where several templates match the same words, only the best counts. Null and empty texts have none, repeated rows repeat theirs, and null ids
     are kept.
     """
     named = sorted((templates or TEMPLATES).items())
@@ -116,18 +151,19 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
             marks = marks[text[marks] == text[marks + GRAM - 1]] if len(marks) else marks
             low, high = (np.searchsorted(keys, grams[marks], side) for side in ("left", "right"))
             entry = ragged(low, high - low)
-            start = np.repeat(marks, high - low) - shift[entry]
-            found = np.unique(np.column_stack((np.repeat(text[marks], high - low), owner[entry], start)), axis=0)
-            rows, last = [], None
-            for doc, template, begin in found.tolist():
-                if last and last[:2] == (doc, template) and begin - last[2] <= BAND:
-                    continue
-                last = (doc, template, begin)
-                first = words.bounds[doc]
-                most, one, other = align(notices[template], hashes[first : words.bounds[doc + 1]], begin - first)
-                if most >= least * len(notices[template]):
-                    rows.append((doc, named[template][0], most / len(notices[template]), one, other))
-            doc, name, share, one, other = zip(*rows, strict=True) if rows else ((),) * 5
+            places, which, anchors = np.repeat(marks, high - low), owner[entry], shift[entry]
+            found = []
+            for i in np.unique(which).tolist():
+                own = np.flatnonzero(which == i)
+                for part in np.split(own, range(TOGETHER, len(own), TOGETHER)):
+                    most, one, other = align(notices[i], hashes, words.bounds, places[part], anchors[part])
+                    good = most >= least * len(notices[i])
+                    found += [(*x, i) for x in np.column_stack((one, other, most))[good].tolist()]
+            one, other, most, which = np.array(best_notices(found, notices, hashes), np.int64).reshape(-1, 4).T
+            doc = text[one]
+            name = [named[i][0] for i in which.tolist()]
+            share = most / np.array([len(notices[i]) for i in which.tolist()], np.int64)
+            one, other = one - words.bounds[doc], other - words.bounds[doc]
             columns = [
                 batch["doc_id"].take(pa.array(doc, pa.int32())),
                 pa.array(name, pa.string()), pa.array(share, pa.float64()), pa.array(one, pa.int64()), pa.array(other, pa.int64()),

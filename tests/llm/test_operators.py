@@ -155,6 +155,15 @@ def test_license_notices_and_their_places(spark):
     assert found == [(0, "MIT", 2, 6), (1, "Apache-2.0", 0, 8)]
 
 
+def test_license_notices_that_contain_each_other(spark):
+    # made-up surroundings of public notices
+    names = {"BY": "CC-BY-4.0", "BY-NC": "CC-BY-NC-4.0", "BY-SA": "CC-BY-SA-4.0"}
+    rows = [(i, f"word{i} text{i} Licensed under CC {kind} 4.0. more{i} words", names[kind]) for i in range(40) for kind in names]
+    rows.append((40, "Licensed under CC BY 4.0 or licensed under CC BY-NC 4.0", "CC-BY-4.0"))
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, license string")).collect()
+    assert [(r["doc_id"], r["license"]) for r in found] == [(i, name) for i, _, name in rows] + [(40, "CC-BY-NC-4.0")]
+
+
 def test_page_layout():
     page = (
         "<title>t</title><h1>A &amp; B</h1><p>one<p>two <b>bold</b><br>next<ul><li>a<li>b<ol start=3><li>c</ol></ul>"
