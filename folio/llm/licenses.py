@@ -1,12 +1,15 @@
 """Finds license notices in documents.
 
-Hashes of word triples, thinned out by winnowing, look up candidate templates in an inverted index.
+Hashes of word triples, thinned out by winnowing, look up candidate templates in an inverted index. Short templates
+are looked up by so many of their words, at every place, that no notice with enough of the template lacks them all.
 Around each candidate a banded alignment counts the template's words that follow each other in the text,
 which tolerates changed, missing and inserted words.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -50,6 +53,8 @@ TEMPLATES = {
 }
 GRAM = 3
 WINDOW = 3
+#: Templates of at most so many words are looked up by single words.
+SHORT = 24
 BAND = 8
 ONE = 1 << 32
 #: Places that are aligned at once.
@@ -124,6 +129,26 @@ def best_notices(found: Iterable[tuple[int, int, int, int]], notices: list[np.nd
     return sorted(kept)
 
 
+def telling_words(notices: list[np.ndarray], least: float) -> list[tuple[int, int]]:
+    """Template and place of the words that look up short templates.
+
+    A notice may lack some words of its template. One word more than that is taken, those in the fewest templates first.
+    """
+    common = Counter(word for notice in notices for word in set(notice.tolist()))
+    chosen = []
+    for i, notice in enumerate(notices):
+        if len(notice) <= SHORT:
+            lacking = len(notice) - math.ceil(least * len(notice))
+            chosen += [(i, place) for place in sorted(range(len(notice)), key=lambda x: common[int(notice[x])])[: lacking + 1]]
+    return chosen
+
+
+def lookup(keys: np.ndarray, entries: np.ndarray, asked: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Rows of template, place in it and place in the text, for each of the sorted ``keys`` that is equal to an asked hash."""
+    low, high = (np.searchsorted(keys, asked, side) for side in ("left", "right"))
+    return np.column_stack((entries[ragged(low, high - low)], np.repeat(places, high - low)))
+
+
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
     """Notices in ``docs`` (``doc_id, text``) that cover at least the share ``least`` of a template's words.
 
@@ -135,12 +160,12 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
     words = words_of(pa.array([text for _, text in named], pa.string()), ALPHANUMERIC_LOWER)
     hashes = words.hashes()
     notices = [hashes[low:high] for low, high in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-    marks = [(rolling(notice, min(GRAM, max(1, len(notice)))), i) for i, notice in enumerate(notices)]
-    keys = np.concatenate([grams for grams, _ in marks] or [np.zeros(0, np.uint64)])
-    owner = np.concatenate([np.full(len(grams), i) for grams, i in marks] or [np.zeros(0, np.int64)])
-    shift = np.concatenate([np.arange(len(grams)) for grams, _ in marks] or [np.zeros(0, np.int64)])
-    order = np.argsort(keys, kind="stable")
-    keys, owner, shift = keys[order], owner[order], shift[order]
+    grams = [(gram, i, place) for i, x in enumerate(notices) if len(x) > SHORT for place, gram in enumerate(rolling(x, GRAM).tolist())]
+    single = [(int(notices[i][place]), i, place) for i, place in telling_words(notices, least)]
+    (gram_keys, gram_entries), (word_keys, word_entries) = (
+        (np.array([x[0] for x in rows], np.uint64), np.array([x[1:] for x in rows], np.int64).reshape(-1, 2))
+        for rows in (sorted(grams), sorted(single))
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -149,9 +174,10 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
             grams = rolling(hashes, GRAM)
             marks = winnow(grams)
             marks = marks[text[marks] == text[marks + GRAM - 1]] if len(marks) else marks
-            low, high = (np.searchsorted(keys, grams[marks], side) for side in ("left", "right"))
-            entry = ragged(low, high - low)
-            places, which, anchors = np.repeat(marks, high - low), owner[entry], shift[entry]
+            known = np.flatnonzero(np.isin(hashes, word_keys))
+            which, anchors, places = np.concatenate((
+                lookup(gram_keys, gram_entries, grams[marks], marks), lookup(word_keys, word_entries, hashes[known], known)
+            )).T
             found = []
             for i in np.unique(which).tolist():
                 own = np.flatnonzero(which == i)

@@ -164,6 +164,14 @@ def test_license_notices_that_contain_each_other(spark):
     assert [(r["doc_id"], r["license"]) for r in found] == [(i, name) for i, _, name in rows] + [(40, "CC-BY-NC-4.0")]
 
 
+def test_short_license_notices_with_a_changed_word(spark):
+    # made-up surroundings and changes of public notices
+    notices = ["Released under MIT License", "Released under the MIT Licence", "Published under the MIT License", "Released by the MIT License"]
+    rows = [(i, f"word{i} text{i} {notices[i % 4]}, more{i} words") for i in range(40)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["license"], r["coverage"]) for r in found] == [(i, "MIT", 0.8) for i in range(40)]
+
+
 def test_page_layout():
     page = (
         "<title>t</title><h1>A &amp; B</h1><p>one<p>two <b>bold</b><br>next<ul><li>a<li>b<ol start=3><li>c</ol></ul>"
