@@ -97,8 +97,9 @@ def nearest(
 
     ``vectors`` has ``vec_id`` and ``embedding``. Centroids are fitted on at most about ``sample``
     vectors; all others are indexed too. ``share`` is the part of all vectors whose exact inner product is
-    taken for a query: the default finds over nine tenths of the true neighbours even of vectors that
-    form no clusters, and clustered ones need far less. Of equal vectors only the k + 1 with the smallest ids are compared, as no
+    taken for a query, and more where that would be too few for ``k`` neighbours: the default finds over
+    nine tenths of the true neighbours even of vectors that form no clusters, and clustered ones need far
+    less. Of equal vectors only the k + 1 with the smallest ids are compared, as no
     others can be in a result. Returns ``query_id, rank, vec_id, score``, with ties going to the smaller
     id. Null, zero and non-finite vectors and rows without an id take no part, nor do vectors of another
     length than most; an id that occurs twice counts as two vectors, and never as a neighbour of itself.
@@ -126,7 +127,9 @@ def nearest(
     held = np.zeros(len(index.first) * len(index.second), np.int64)
     for row in entries.groupBy("cell").count().collect():
         held[row["cell"]] = row["count"]
-    parts, enough = -(-held // BLOCK), share * held.sum()
+    # A query's own rows are no neighbours, so it needs to see k others besides them.
+    own = entries.groupBy("vec_id").count().agg(F.max("count")).first()[0]
+    parts, enough = -(-held // BLOCK), max(share * held.sum(), k + own)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -147,6 +147,15 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert len(found) == 150 and hits >= 0.9 * 150
 
 
+def test_neighbours_in_small_tables_are_complete(spark):
+    draw = np.random.default_rng(4)
+    for ids, others in ((range(10), 9), ([0, 0, 0, *range(1, 23)], 20)):
+        rows = [(i, draw.normal(size=8).tolist()) for i in ids]
+        found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "true").collect()
+        counts = Counter(r["query_id"] for r in found)
+        assert counts == {i: others * ids.count(i) if others < 20 else 20 for i in set(ids)}
+
+
 def test_license_notices_and_their_places(spark):
     # made-up surroundings of public notices
     texts = ["x y Released under the MIT License. z", "Licensed under the new Apache License, Version 2.0", "licensed sellers", None, ""]
