@@ -165,3 +165,13 @@ def pack_texts(
     encode, pack = encoder(model), packer(length, rows, pad)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(lambda batches: pack(encode(batches)), PACKED)
+
+
+def save_packed(packed: DataFrame, path: str) -> DataFrame:
+    """Stores packed matrices in the new folder ``path`` and reads them back.
+
+    Each task writes its own Parquet files with the matrices as bytes, so the folder must be one that all
+    executors share. A folder that already exists is left as it is, and the call fails.
+    """
+    packed.write.parquet(path)
+    return packed.sparkSession.read.schema(packed.schema).parquet(path)

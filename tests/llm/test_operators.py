@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from folio.llm import passages, similar
@@ -14,7 +15,7 @@ from folio.llm.html import render
 from folio.llm.language import fit_languages, identify_languages
 from folio.llm.licenses import scan_licenses
 from folio.llm.neighbours import nearest
-from folio.llm.packing import pack_sequences, pack_texts
+from folio.llm.packing import pack_sequences, pack_texts, save_packed
 from folio.llm.sentencepiece import decode_ids, encode_texts
 from folio.llm.toxicity import fit_toxicity, toxicity
 
@@ -103,6 +104,17 @@ def test_encoding_is_exact_and_packing_loses_nothing(docs):
         assert sum((x for _, x in sorted(parts[row["doc_id"]])), []) == row["ids"]
 
 
+def test_packed_matrices_are_stored_as_binary_files(spark, scratch_dir):
+    encoded = spark.createDataFrame([(1, [5, 6, 7, 8, 9]), (2, [3, 4])], "doc_id long, ids array<int>").coalesce(1)
+    packed = pack_sequences(encoded, 4, 2)
+    saved = save_packed(packed, f"{scratch_dir}/packed")
+    assert ordered(saved.collect()) == ordered(packed.collect())
+    rows = pq.read_table(f"{scratch_dir}/packed").to_pylist()
+    matrix = [np.frombuffer(row["ids"], "<i4").reshape(-1, 4).tolist() for row in rows]
+    starts = [np.frombuffer(row["positions"], "<i4").tolist().count(0) for row in rows]
+    assert matrix == [[[5, 6, 7, 8], [3, 4, 9, 0]]] and starts == [len(row["cu_seqlens"]) - 1 for row in rows]
+
+
 def test_languages_on_held_out_texts(spark):
     # made-up sentences
     known = [("the cat sat on the mat and the dog ran with them", "en"), ("der hund und die katze sitzen auf der matte", "de")]
