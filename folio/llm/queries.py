@@ -5,13 +5,18 @@ Each function takes ``(spark, root)`` and returns the operator's result for all
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.llm.audit import audit_filters, failed_filters
+from folio.llm.bytepair import decoded_bytes, encode_words, id_bytes, load_ranks
 from folio.llm.contamination import find_contamination
 from folio.llm.html import render_pages
 from folio.llm.language import fit_languages, identify_languages
 from folio.llm.licenses import scan_licenses
+from folio.llm.manifest import fold_proof, merkle_manifest, proof_digest, record_digest
 from folio.llm.neighbours import nearest
 from folio.llm.packing import pack_texts
 from folio.llm.passages import remove_repeated_passages
@@ -100,3 +105,53 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as packed training sequences of 2048 ids."""
     return pack_texts(table(spark, root, "documents"), 2048)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and the good and toxic texts among it.
+
+    The filters are A too short, B repetitive, C many capitals, D symbols and E a copy of an earlier document.
+    """
+    marks = [F.max((F.col(name) == 1).cast("int")).alias(name) for name in ("quality", "toxic")]
+    labels = table(spark, root, "labels").groupBy("doc_id").agg(*marks)
+    rows = failed_filters(table(spark, root, "documents")).join(labels, "doc_id", "left")
+    found = audit_filters(rows, "ABCDE", ["quality", "toxic"])
+    return found.withColumnRenamed("quality_lost", "good_lost")
+
+
+def document_word_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """How many byte-pair ids every document has, with digests of the ids and of the text decoded from them."""
+    ranks = load_ranks()
+    encoded = encode_words(table(spark, root, "documents"), ranks)
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    return encoded.select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(id_bytes(ids), 256).alias("ids_sha256"),
+        F.sha2(decoded_bytes(spark, ids, ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle proof of every document, tried on a text whose capitals were lowered in about a fifth of them."""
+    docs = table(spark, root, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    rows = docs.select(
+        "doc_id",
+        "source",
+        record_digest(*fields, F.col("text")).alias("leaf"),
+        F.when(tampered, record_digest(*fields, lowered)).alias("changed"),
+    )
+    found = merkle_manifest(rows, "source", "doc_id")
+    found = found.withColumn("folded_root", fold_proof(F.coalesce("changed", "leaf"), F.col("proof")))
+    return found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
