@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import os
 import unicodedata
 from collections.abc import Iterator
@@ -23,11 +24,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from folio.llm.text import chunks, ragged, raw, store
+from folio.llm.text import Words, chunks, ragged, raw, store
 
 #: Contractions; letters, numbers or other characters, each with a space before them; white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LETTER, NUMBER, SPACE, OTHER = range(4)
+#: Texts whose distinct words travel together.
+BLOCK_BYTES = 32 << 20
+#: Texts of a block with the places of their words, and its words by buckets.
+PIECES = pa.schema(
+    [
+        ("block", pa.int64()), ("bucket", pa.int32()), ("size", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+        ("counts", pa.list_(pa.int32())), ("packed", pa.binary()), ("letters", pa.binary()),
+    ]
+)
+#: The ids of the words of one bucket and block.
+ENCODED = pa.schema(
+    [("block", pa.int64()), ("bucket", pa.int32()), ("size", pa.int32()), ("packed", pa.binary()), ("total", pa.int32()), ("ids", pa.binary())]
+)
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -116,67 +130,107 @@ def cut_words(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]
     return words, np.diff(np.searchsorted(starts, offsets))
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2^32 in little space: the lowest byte of all, then the next ones, compressed."""
+    return pa.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
+
+
+def expand(squeezed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(squeezed, 4 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, size).T).view("<u4").ravel().astype(np.int64)
+
+
+def blocks(batches: Iterator[pa.RecordBatch], kinds: np.ndarray) -> Iterator[tuple[list[tuple[pa.RecordBatch, np.ndarray]], list[pa.Array]]]:
+    """Rows with the number of words of their texts, and these words, for every ``BLOCK_BYTES`` of text or more."""
+    held, words, size = [], [], 0
+    for batch in chunks(batches):
+        found, counts = cut_words(batch["text"], kinds)
+        held.append((batch, counts))
+        words.append(found.dictionary_encode())
+        size += int(raw(batch["text"])[1][-1])
+        if size >= BLOCK_BYTES:
+            yield held, pa.chunked_array(words).unify_dictionaries().chunks
+            held, words, size = [], [], 0
+    if held:
+        yield held, pa.chunked_array(words).unify_dictionaries().chunks
+
+
 def encode_words(docs: DataFrame, ranks: dict[bytes, int] | None = None) -> DataFrame:
     """``doc_id`` and ``ids`` for each row of ``docs`` (``doc_id, text``).
 
     A null text has null ids and an empty one none. Repeated rows and null ids of documents are kept.
+
+    Every distinct word of a block travels once, in the bucket of its hash, and all blocks meet there. Words and
+    places are packed, because as Spark rows of their own they would take several times the space of the texts.
     """
-    context = docs.sparkSession.sparkContext
-    sent = context.broadcast((ranks or load_ranks(), character_kinds()))
+    spark = docs.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sent = spark.sparkContext.broadcast((ranks or load_ranks(), character_kinds()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(chunks(batches)):
-            block, texts = pa.scalar(task + number), batch["text"]
-            words, counts = cut_words(texts, sent.value[1])
-            distinct = words.dictionary_encode()
-            wide = np.uint16 if len(distinct.dictionary) <= 1 << 16 else np.uint32
-            codes = np.asarray(distinct.indices).astype(wide)
-            bounds = pa.py_buffer(np.concatenate(([0], np.cumsum(counts * codes.itemsize))).astype(np.int32))
-            order = pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, bounds, pa.py_buffer(codes)])
-            for columns in (
-                {"doc_id": batch["doc_id"], "missing": texts.is_null(), "codes": order},
-                {"word": distinct.dictionary, "code": pa.array(np.arange(len(distinct.dictionary)), pa.int32())},
-            ):
-                rows = len(next(iter(columns.values())))
-                columns["block"] = pa.repeat(block, rows)
-                own = [columns.get(field.name, pa.nulls(rows, field.type)).cast(field.type) for field in PIECES]
-                yield pa.RecordBatch.from_arrays(own, schema=PIECES)
+        for number, (held, words) in enumerate(blocks(batches, sent.value[1])):
+            distinct = words[0].dictionary
+            times = sum(np.bincount(np.asarray(part.indices), minlength=len(distinct)) for part in words)
+            letters, bounds = raw(distinct)
+            lengths = np.diff(bounds)
+            bucket = (Words(letters, bounds[:-1], bounds[1:], bounds).hashes() % np.uint64(buckets)).astype(np.int64)
+            # the most frequent words of every bucket come first, which keeps most places small
+            order = np.lexsort((-times, bucket))
+            sizes = np.bincount(bucket, minlength=buckets)
+            ends = np.cumsum(sizes)
+            place = np.empty(len(distinct), np.int64)
+            place[order] = (np.arange(len(order)) - np.repeat(ends - sizes, sizes)) * buckets + bucket[order]
+            rows = []
+            for (batch, counts), part in zip(held, words, strict=True):
+                own = np.where(np.asarray(batch["text"].is_null()), -1, counts).tolist()
+                rows.append({"doc_ids": batch["doc_id"].to_pylist(), "counts": own, "packed": squeeze(place[np.asarray(part.indices)])})
+            for k in np.flatnonzero(sizes):
+                own = order[ends[k] - sizes[k] : ends[k]]
+                text = letters[ragged(bounds[own], lengths[own])]
+                rows.append({"bucket": int(k), "size": len(own), "packed": squeeze(lengths[own]), "letters": pa.compress(text, "zstd", asbytes=True)})
+            yield pa.RecordBatch.from_pylist([{"block": task + number, **row} for row in rows], PIECES)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoding(sent.value[0])
-        for batch in batches:
-            ids = [tokenizer.encode_ordinary(word.decode("utf-8", "replace")) for word in batch["word"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+        tokenizer, known = encoding(sent.value[0]), {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            lengths = expand(row["packed"], row["size"])
+            ends = np.cumsum(lengths)
+            letters = pa.decompress(row["letters"], int(ends[-1]), "zstd", asbytes=True)
+            found = []
+            for low, high in zip((ends - lengths).tolist(), ends.tolist(), strict=True):
+                word = letters[low:high]
+                if word not in known:
+                    known[word] = tokenizer.encode_ordinary(word.decode("utf-8", "replace"))
+                found.append(known[word])
+            numbers, ids = np.array([*map(len, found)]), np.array([*itertools.chain.from_iterable(found)])
+            own = {"block": row["block"], "bucket": row["bucket"], "size": row["size"], "packed": squeeze(numbers), "total": len(ids), "ids": squeeze(ids)}
+            yield pa.RecordBatch.from_pylist([own], ENCODED)
 
     def order(texts: pa.Table, words: pa.Table) -> pa.Table:
-        place = np.empty(len(words), np.int64)
-        place[np.asarray(words["code"])] = np.arange(len(words))
-        ids = words["ids"].combine_chunks()
-        flat, bounds = np.asarray(ids.flatten()), np.concatenate(([0], np.cumsum(np.asarray(ids.value_lengths()))))
-        wide = np.uint16 if len(words) <= 1 << 16 else np.uint32
-        found = []
-        for batch in texts.to_batches():
-            codes, offsets = raw(batch["codes"])
-            own = place[np.frombuffer(codes.tobytes(), wide)]
-            sizes = bounds[own + 1] - bounds[own]
-            ends = np.concatenate(([0], np.cumsum(sizes)))[offsets // np.dtype(wide).itemsize].astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat[ragged(bounds[own], sizes)], pa.int32()), mask=batch["missing"])
-            found.append(pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "ids"]))
+        words = words.sort_by("bucket").to_pylist()
+        start = np.zeros(buckets, np.int64)
+        start[[row["bucket"] for row in words]] = np.cumsum([0, *(row["size"] for row in words)])[:-1]
+        numbers = np.concatenate([np.zeros(0, np.int64), *(expand(row["packed"], row["size"]) for row in words)])
+        ids = np.concatenate([np.zeros(0, np.int64), *(expand(row["ids"], row["total"]) for row in words)]).astype(np.int32)
+        first, found = np.cumsum(numbers) - numbers, []
+        for row in texts.to_pylist():
+            counts = np.array(row["counts"])
+            place = expand(row["packed"], int(counts.clip(0).sum()))
+            own = start[place % buckets] + place // buckets
+            ends = np.cumsum(np.append(0, numbers[own]))[np.cumsum(np.append(0, counts.clip(0)))].astype(np.int32)
+            flat = pa.array(ids[ragged(first[own], numbers[own])])
+            lists = pa.ListArray.from_arrays(pa.array(ends), flat, mask=pa.array(counts < 0))
+            found.append(pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), lists], ["doc_id", "ids"]))
         return pa.Table.from_batches(found, pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))]))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    pieces = store(texts.mapInArrow(cut, "block long, doc_id long, missing boolean, codes binary, word binary, code int"))
-    words = pieces.where("word is not null").select("block", "code", "word")
-    encoded = words.select("word").distinct().mapInArrow(encode, "word binary, ids array<int>")
-    back = words.join(encoded, "word").select(F.col("block").alias("of"), "code", "ids")
-    ordered = pieces.where("codes is not null").select("block", "doc_id", "missing", "codes")
-    return ordered.groupBy("block").cogroup(back.groupBy("of")).applyInArrow(order, "doc_id long, ids array<int>")
-
-
-PIECES = pa.schema(
-    [("block", pa.int64()), ("doc_id", pa.int64()), ("missing", pa.bool_()), ("codes", pa.binary()), ("word", pa.binary()), ("code", pa.int32())]
-)
+    pieces = "block long, bucket int, size int, doc_ids array<long>, counts array<int>, packed binary, letters binary"
+    pieces = store(texts.mapInArrow(cut, pieces))
+    words = pieces.where("bucket is not null").select("block", "bucket", "size", "packed", "letters").repartition(buckets, "bucket")
+    words = words.mapInArrow(encode, "block long, bucket int, size int, packed binary, total int, ids binary")
+    texts = pieces.where("bucket is null").select(F.col("block").alias("own"), "doc_ids", "counts", "packed")
+    return texts.groupBy("own").cogroup(words.groupBy("block")).applyInArrow(order, "doc_id long, ids array<int>")
 
 
 def id_bytes(ids: Column) -> Column:
