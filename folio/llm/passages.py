@@ -179,7 +179,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, keep: Sequence[st
     ``n_removed`` for each row. Null texts stay null; a row that occurs twice is a copy of itself, so
     both lose their repeated words; null ids are kept. The columns named in ``keep`` follow unchanged.
     """
-    rows = keyed(docs, [*keep])
+    # packed, so that no name clashes with the columns used here
+    packed_too = ["kept"] if keep else []
+    rows = keyed(docs.withColumn("kept", F.struct(*keep)) if keep else docs, packed_too)
     stretches = repeated_windows(rows, width).groupBy(*KEY).agg(F.collect_set(F.struct("first", "end")).alias("stretches"))
 
     def clear(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,9 +200,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, keep: Sequence[st
             left = pc.if_else(batch["text"].is_null(), pa.scalar(None, pa.string()), left)
             removed = np.bincount(text[gone], minlength=batch.num_rows)
             columns = [batch["doc_id"], left, pa.array(words.counts(), pa.int64()), pa.array(removed, pa.int64())]
-            columns += [batch[name] for name in keep]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "n_removed", *keep])
+            columns += [batch[name] for name in packed_too]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "n_removed", *packed_too])
 
-    joined = rows.join(stretches, KEY, "left").select("doc_id", "text", "stretches", *keep)
+    joined = rows.join(stretches, KEY, "left").select("doc_id", "text", "stretches", *packed_too)
     schema = T.StructType.fromDDL("doc_id long, text string, n_words long, n_removed long")
-    return joined.mapInArrow(clear, T.StructType([*schema, *(rows.schema[name] for name in keep)]))
+    cleared = joined.mapInArrow(clear, T.StructType([*schema, *(rows.schema[name] for name in packed_too)]))
+    return cleared.select("doc_id", "text", "n_words", "n_removed", *(F.col("kept")[name].alias(name) for name in keep))

@@ -18,8 +18,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from folio.llm.components import connected_components
 from folio.llm.text import SPACED_LOWER, chunks, ragged, rolling, scramble, signed, store, words_of
@@ -30,6 +31,8 @@ SORTED = 2_000_000
 BLOCK = 4096
 #: Largest sizes of two classes of sets have this ratio.
 RATIO = 1.5
+#: Bits of the table that tells which rows may have a partner in a join.
+SLOTS = 1 << 25
 SALT = np.uint64(0xA0761D6478BD642F)
 #: The last bits of a signature have the size class of its set.
 LEVELS = 64
@@ -165,25 +168,58 @@ def linked_sets(grams: np.ndarray, sizes: np.ndarray, percent: int) -> list[tupl
     return links
 
 
+def supported(edges: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that can join two linked sets, from ``a, b, times, least``.
+
+    ``b`` is the head of ``times`` signatures of ``a``. Two linked sets share at least ``least`` signatures. Either
+    they share a head that both have twice, or one of them has half as many heads just once. All other edges
+    are chance, such as a common phrase, and would chain unrelated sets to groups that grow with the table.
+    """
+    single = edges.where("times = 1").groupBy("a").agg(F.count("*").alias("singles"))
+    kept = (F.col("times") > 1) | (2 * F.col("singles") >= F.col("least"))
+    return edges.join(single, "a", "left").where(kept).select("a", "b")
+
+
+def may_hold(rows: DataFrame, column: str) -> Column:
+    """True where ``column`` has one of the values in ``rows``, and rarely elsewhere.
+
+    This spares a join the shuffle of rows without a partner. The values set single bits of a table of 4 MB, which
+    is all that is sent, however many rows there are; with very many it only spares less.
+    """
+    slot = F.pmod(F.col(column), F.lit(SLOTS))
+    bits = F.bit_or(F.pow(F.lit(2), slot.bitwiseAND(31)).cast("long"))
+    found = rows.groupBy(F.shiftright(slot, 5).alias("word")).agg(bits.alias("bits")).toArrow()
+    table = np.zeros(SLOTS // 32, np.uint32)
+    table[np.asarray(found["word"])] = np.asarray(found["bits"])
+    sent = rows.sparkSession.sparkContext.broadcast(table)
+
+    def look(slots: pa.Array) -> pa.Array:
+        at = np.asarray(slots)
+        return pa.array((sent.value[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool))
+
+    return arrow_udf(look, "boolean")(slot)
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups ``docs`` (``doc_id, text``) by links between sets of ``width``-word runs.
 
     Two documents are linked when the sets share at least ``percent`` of all runs that either has; case
     counts only beyond A-Z. Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
     can be reached by links, for each row of ``docs``. Documents without words are linked with nothing.
-    Rows without an id are only grouped with equal sets; a repeated row gets the same result again.
+    ``text_hash`` tells rows with one id apart, and ``first`` marks one text of each group, of those with the
+    smallest id. A repeated row gets the same result again. Rows without an id come last in their group.
     """
     if not 70 <= percent <= 100:
         raise ValueError("percent must lie between 70 and 100")
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_hash", F.xxhash64("text"))
 
     def describe(signatures_too: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             grams, sizes = shingle_sets(batch["text"], width)
             node = signed(set_ids(grams, sizes))
             if not signatures_too:
-                columns = [batch["doc_id"], pa.array(sizes), pa.array(node)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node"])
+                columns = [batch["doc_id"], batch["text_hash"], pa.array(sizes), pa.array(node)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "node"])
                 continue
             signatures, number = part_signatures(grams, sizes, percent)
             columns = [pa.array(signed(signatures)), pa.array(np.repeat(node, number))]
@@ -208,7 +244,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         columns = [signature[keep], node[keep], np.repeat(node[first], number)[keep]]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["signature", "node", "head"])
 
-    sets = store(docs.mapInArrow(functools.partial(describe, False), "doc_id long, n_shingles long, node long"))
+    sets = store(docs.mapInArrow(functools.partial(describe, False), "doc_id long, text_hash long, n_shingles long, node long"))
     scale = sets.agg(F.sum("n_shingles"), F.max("n_shingles")).first()
     parts = max(1, int(0.4 * (scale[0] or 0)) // SORTED)
     met = docs.mapInArrow(functools.partial(describe, True), "signature long, node long")
@@ -220,20 +256,22 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     strong = met.groupBy("node", "level").agg(F.count("*").alias("n"))
     strong = strong.where(F.col("n") >= F.array(*map(F.lit, needed))[F.col("level")])
     strong = store(strong.select("node", "level", F.xxhash64("node", "level").alias("part")))
-    edges = met.join(strong, ["node", "level"]).select(F.col("part").alias("a"), F.xxhash64("head", "level").alias("b"))
-    near = connected_components(edges).withColumnRenamed("node", "part")
+    least = F.array(*map(F.lit, needed))[F.col("level")]
+    edges = met.join(strong, ["node", "level"]).groupBy(F.col("part").alias("a"), F.xxhash64("head", "level").alias("b"), least.alias("least"))
+    near = connected_components(supported(edges.agg(F.count("*").alias("times")))).withColumnRenamed("node", "part")
     near = near.union(near.select(F.col("root").alias("part"), "root").distinct())
     near = strong.join(near, "part").select("node", "root")
     blocks = near.groupBy("root").agg(F.count("*").alias("members")).where("members > 1")
     near = near.join(blocks.select("root", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")), "root")
-    chosen = store(sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(near, "node"))
+    row = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
+    chosen = store(sets.groupBy("node").agg(F.min(row).alias("row")).join(near, "node").select("row.*", "node", "root", "blocks"))
     buckets = max(1, chosen.count() // BLOCK)
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.xxhash64("root", F.least(x, block), F.greatest(x, block))
     )
     own = F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("root"), F.lit(buckets)))).otherwise(pairs)
-    chosen = chosen.groupBy("doc_id", "node").agg(F.array_distinct(F.flatten(F.collect_list(own))).alias("buckets"))
+    chosen = chosen.groupBy("doc_id", "text_hash", "node").agg(F.array_distinct(F.flatten(F.collect_list(own))).alias("buckets"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -251,15 +289,15 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         links = np.array(linked_sets(np.frombuffer(b"".join(packed), np.uint64), sizes, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": node[links[:, 0]], "b": node[links[:, 1]]})
 
-    spelled = docs.join(chosen, "doc_id").select("text", "node", "buckets").mapInArrow(
+    wanted = chosen.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "node", "buckets")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    spelled = docs.where(may_hold(chosen, "text_hash")).join(wanted, same).select("text", "node", "buckets").mapInArrow(
         spell, "buckets array<long>, node long, grams binary"
     )
     links = spelled.select(F.explode("buckets").alias("bucket"), "node", "grams").groupBy("bucket").applyInArrow(join, "a long, b long")
     roots = connected_components(links)
-    named = sets.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "node").alias("root")
-    )
-    smallest = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return named.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    named = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = named.where("n_shingles > 0").groupBy("root").agg(F.min(row).alias("least"))
+    return named.join(smallest, "root", "left").withColumn("least", F.coalesce("least", row)).select(
+        "doc_id", "n_shingles", F.col("least.doc_id").alias("component_id"), "text_hash", (row == F.col("least")).alias("first")
     )

@@ -61,7 +61,9 @@ def test_passages_match_brute_force(docs, monkeypatch):
         assert ordered((r["doc_id"], " ".join(SPACED.findall(r["text"] or "")), r["n_removed"]) for r in found) == ordered(expected)
 
 
-def test_groups_match_brute_force(docs):
+@pytest.mark.parametrize("block", [similar.BLOCK, 4])
+def test_groups_match_brute_force(docs, monkeypatch, block):
+    monkeypatch.setattr(similar, "BLOCK", block)
     rows = [(i, SPACED.findall((t or "").lower())) for i, t, _ in made_up_texts() if i is not None]
     sets = [{tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set() for _, w in rows]
     group = list(range(len(rows)))
@@ -70,8 +72,18 @@ def test_groups_match_brute_force(docs):
             if one and 100 * len(one & other) >= 85 * len(one | other):
                 group = [group[j] if x == group[i] else x for x in group]
     least = {g: min(rows[i][0] for i in range(len(rows)) if group[i] == g) for g in group}
-    found = similar.similar_documents(docs.where("doc_id is not null"), 4, 85).collect()
-    assert ordered(found) == ordered((rows[i][0], len(sets[i]), least[group[i]]) for i in range(len(rows)))
+    found = similar.similar_documents(docs.where("doc_id is not null"), 4, 85).select("doc_id", "n_shingles", "component_id")
+    assert ordered(found.collect()) == ordered((rows[i][0], len(sets[i]), least[group[i]]) for i in range(len(rows)))
+
+
+def test_groups_of_rows_without_or_with_one_id(spark):
+    # made-up texts
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(7, text), (None, f"{text} x"), (None, f"{text} x y"), (7, "another text altogether"), (9, f"{text} z"), (None, "alone"), (None, None)]
+    found = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert ordered((r["doc_id"], r["component_id"], r["first"]) for r in found) == ordered(
+        [(7, 7, True), (None, 7, False), (None, 7, False), (7, 7, True), (9, 7, False), (None, None, True), (None, None, True)]
+    )
 
 
 def test_contamination_finds_exact_and_loose_passages(spark):
