@@ -7,7 +7,7 @@ ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.contamination import find_contamination
@@ -28,27 +28,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of similar ones, and one row of each id."""
-    groups = store(similar_documents(docs))
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    again = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    """Keeps one document of each group of similar ones, with the smallest id, and one row of each that is repeated."""
+    groups = store(similar_documents(docs).select("doc_id", "text_hash", "first"))
+
+    def among(rows: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(rows["doc_id"]) & (F.xxhash64(docs["text"].cast("string")) == rows["text_hash"])
+
+    gone = groups.where("not first").distinct()
+    kept = docs.join(gone, among(gone), "left_anti")
+    again = groups.where("first").groupBy("doc_id", "text_hash").count().where("count > 1")
     if not again.isEmpty():
-        kept = kept.join(again, "doc_id", "left_anti").union(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.select(*docs.columns)
+        again = store(again)
+        once = kept.join(again, among(again), "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(again, among(again), "left_anti").union(once)
+    return kept
 
 
 def clear_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Takes passages that occur more than once out of the texts."""
-    others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
-    rest = remove_repeated_passages(docs, keep=others)
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = F.struct(F.lit(0).alias(""), *(name for name in docs.columns if name not in ("doc_id", "text", "n_chars"))).alias("others")
+    rest = remove_repeated_passages(docs.select("doc_id", "text", others), keep=["others"])
+    return rest.select("doc_id", "text", "others.*", F.length("text").cast("long").alias("n_chars")).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leaves out documents that hold a passage of a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    found = found.where(F.size("hits") > 0).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    # rows are told apart by id and text, since ids may be missing or shared
+    row = F.xxhash64(docs["doc_id"].isNull(), docs["doc_id"], docs["text"])
+    found = find_contamination(docs.select(row.alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    found = found.where(F.size("hits") > 0).select(F.col("doc_id").alias("found")).distinct()
+    return docs.join(found, row == found["found"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
