@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: Texts whose distinct words travel together.
 BLOCK_BYTES = 32 << 20
+ZSTD = pa.Codec("zstd", compression_level=9)
 #: Texts of a block with the places of their words, and its words by buckets.
 PIECES = pa.schema(
     [
@@ -132,7 +134,7 @@ def cut_words(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]
 
 def squeeze(numbers: np.ndarray) -> bytes:
     """Whole numbers below 2^32 in little space: the lowest byte of all, then the next ones, compressed."""
-    return pa.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
+    return ZSTD.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T), asbytes=True)
 
 
 def expand(squeezed: bytes, size: int) -> np.ndarray:
@@ -175,8 +177,10 @@ def encode_words(docs: DataFrame, ranks: dict[bytes, int] | None = None) -> Data
             letters, bounds = raw(distinct)
             lengths = np.diff(bounds)
             bucket = (Words(letters, bounds[:-1], bounds[1:], bounds).hashes() % np.uint64(buckets)).astype(np.int64)
-            # the most frequent words of every bucket come first, which keeps most places small
-            order = np.lexsort((-times, bucket))
+            # the most frequent words of every bucket come first, which keeps most places small; others ascend
+            alphabetical = np.empty(len(distinct), np.int64)
+            alphabetical[np.asarray(pc.array_sort_indices(distinct))] = np.arange(len(distinct))
+            order = np.lexsort((alphabetical, -times, bucket))
             sizes = np.bincount(bucket, minlength=buckets)
             ends = np.cumsum(sizes)
             place = np.empty(len(distinct), np.int64)
@@ -188,7 +192,7 @@ def encode_words(docs: DataFrame, ranks: dict[bytes, int] | None = None) -> Data
             for k in np.flatnonzero(sizes):
                 own = order[ends[k] - sizes[k] : ends[k]]
                 text = letters[ragged(bounds[own], lengths[own])]
-                rows.append({"bucket": int(k), "size": len(own), "packed": squeeze(lengths[own]), "letters": pa.compress(text, "zstd", asbytes=True)})
+                rows.append({"bucket": int(k), "size": len(own), "packed": squeeze(lengths[own]), "letters": ZSTD.compress(text, asbytes=True)})
             yield pa.RecordBatch.from_pylist([{"block": task + number, **row} for row in rows], PIECES)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
