@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import catalog, metrics, scoring
 from folio.operators.prepare import ITEM, RATING, USER, assemble_training, heldout_rows
+from folio.session import cut_lineage
 
 CATALOG_KS = (5, 10, 100, 500)
 ALL_SPLITS = ("train", "validation", "test")
@@ -69,14 +70,12 @@ def _known(positives: DataFrame, user_factors: DataFrame) -> DataFrame:
     return positives.join(user_factors.select(F.col("id").alias(USER)), USER, "left_semi")
 
 
-def catalog_precision_report(splits: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                             ks: Sequence[int] = CATALOG_KS, splits_wanted: Sequence[str] = ALL_SPLITS,
-                             exclude_seen: bool = False) -> DataFrame:
-    """``(split, k, precision, users)``: mean precision@k against the whole catalogue.
+def catalog_metrics(splits: DataFrame, user_factors: DataFrame, item_factors: DataFrame, ks: Sequence[int] = CATALOG_KS,
+                    splits_wanted: Sequence[str] = ALL_SPLITS, exclude_seen: bool = False) -> DataFrame:
+    """``(split, users, auc, auc_users, p<k>...)``: means over users from one pass over the catalogue.
 
-    Each user's catalogue is ranked once at ``max(ks)``; ties go to the lower book id, users without
-    positives are skipped. With ``exclude_seen`` the books of a user's training rows are neither ranked
-    nor positives.
+    Ties go to the lower book id, users without positives are skipped. With ``exclude_seen`` the books of a
+    user's training rows are neither ranked nor positives.
     """
     catalogue = item_factors.select(F.col("id").alias(ITEM))
     positives = _known(catalog_positives(splits, catalogue), user_factors)
@@ -85,37 +84,40 @@ def catalog_precision_report(splits: DataFrame, user_factors: DataFrame, item_fa
     if exclude_seen:
         seen = assemble_training(splits).select(USER, ITEM).distinct()
         positives = positives.join(seen, [USER, ITEM], "left_anti")
-    users = positives.select(USER).distinct()
-    top = catalog.catalog_top_k(user_factors.join(users.withColumnRenamed(USER, "id"), "id", "left_semi"),
-                                item_factors, max(ks), seen)
-    per_user = catalog.catalog_precision(top, positives, ks)
-    agg = per_user.groupBy("split", "k").agg(F.avg("precision").alias("precision"),
-                                             F.count(F.lit(1)).alias("users"))
-    grid = splits.sparkSession.createDataFrame([(s, k) for s in splits_wanted for k in ks], "split string, k int")
-    out = grid.join(agg, ["split", "k"], "left")
-    return out.select("split", "k", "precision", F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"))
+    ranks = catalog.catalog_ranks(user_factors, item_factors, positives, seen)
+    per_user = catalog.ranking_metrics(ranks, item_factors.count(), ks)
+    means = [F.avg(f"p{k}").alias(f"p{k}") for k in ks]
+    agg = per_user.groupBy("split").agg(F.count("*").alias("users"), F.avg("auc").alias("auc"), F.count("auc").alias("auc_users"), *means)
+    names = splits.sparkSession.createDataFrame([(s,) for s in splits_wanted], "split string")
+    return names.join(agg, "split", "left").fillna(0, ["users", "auc_users"])
+
+
+def _by_k(report: DataFrame, ks: Sequence[int]) -> DataFrame:
+    values = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col(f"p{k}").alias("precision")) for k in ks)))
+    return report.select("split", values.alias("at"), "users").select("split", "at.k", "at.precision", "users")
+
+
+def catalog_precision_report(splits: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
+                             ks: Sequence[int] = CATALOG_KS, splits_wanted: Sequence[str] = ALL_SPLITS,
+                             exclude_seen: bool = False) -> DataFrame:
+    """``(split, k, precision, users)``: mean precision@k against the whole catalogue; see ``catalog_metrics``."""
+    return _by_k(catalog_metrics(splits, user_factors, item_factors, ks, splits_wanted, exclude_seen), ks)
 
 
 def mean_auc_report(splits: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                     splits_wanted: Sequence[str] = ALL_SPLITS) -> DataFrame:
     """``(split, auc, users)``: mean per-user catalogue AUC against each split's positives."""
-    catalogue = item_factors.select(F.col("id").alias(ITEM))
-    positives = catalog_positives(splits, catalogue).where(F.col("split").isin(list(splits_wanted)))
-    per_user = catalog.catalog_auc(user_factors, item_factors, positives)
-    agg = per_user.groupBy("split").agg(F.avg("auc").alias("auc"), F.count(F.lit(1)).alias("users"))
-    names = splits.sparkSession.createDataFrame([(s,) for s in splits_wanted], "split string")
-    out = names.join(agg, "split", "left")
-    return out.select("split", "auc", F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"))
+    report = catalog_metrics(splits, user_factors, item_factors, (), splits_wanted)
+    return report.select("split", "auc", F.col("auc_users").alias("users"))
 
 
 def catalog_metrics_report(splits: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                            ks: Sequence[int] = CATALOG_KS, splits_wanted: Sequence[str] = ALL_SPLITS) -> DataFrame:
     """``(split, metric, k, value)``: catalogue precision at each k and AUC (k null) per split."""
-    prec = catalog_precision_report(splits, user_factors, item_factors, ks, splits_wanted)
-    auc = mean_auc_report(splits, user_factors, item_factors, splits_wanted)
-    return prec.select("split", F.lit("precision").alias("metric"), "k", F.col("precision").alias("value")).unionByName(
-        auc.select("split", F.lit("auc").alias("metric"), F.lit(None).cast("int").alias("k"), F.col("auc").alias("value"))
-    )
+    report = cut_lineage(catalog_metrics(splits, user_factors, item_factors, ks, splits_wanted))
+    precision = _by_k(report, ks).select("split", F.lit("precision").alias("metric"), "k", F.col("precision").alias("value"))
+    auc = report.select("split", F.lit("auc").alias("metric"), F.lit(None).cast("int").alias("k"), F.col("auc").alias("value"))
+    return precision.unionByName(auc)
 
 
 def cohort_users(splits: DataFrame, cohort: str) -> DataFrame:
@@ -124,7 +126,7 @@ def cohort_users(splits: DataFrame, cohort: str) -> DataFrame:
 
 
 def recommend(splits: DataFrame, user_factors: DataFrame, item_factors: DataFrame, k: int = 10,
-              exclude_seen: bool = False, cohort: str = "test") -> DataFrame:
+              exclude_seen: bool = False, cohort: str = "test", single: bool = False) -> DataFrame:
     """``(user_id, pos, book_id, score)``: top-k catalogue books for each user of ``cohort``.
 
     With ``exclude_seen`` the user's training books are left out.
@@ -134,7 +136,7 @@ def recommend(splits: DataFrame, user_factors: DataFrame, item_factors: DataFram
     exclude = None
     if exclude_seen:
         exclude = assemble_training(splits).join(users.withColumnRenamed("id", USER), USER, "left_semi")
-    return catalog.catalog_top_k(uf, item_factors, k, exclude)
+    return catalog.catalog_top_k(uf, item_factors, k, exclude, single=single)
 
 
 def score_cohort_catalog(splits: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
