@@ -30,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 #: Raised by hand when the layout or meaning of stored tables changes.
-STORE_VERSION = 2
+STORE_VERSION = 3
 
 
 def fingerprint(*parts) -> str:
