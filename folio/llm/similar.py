@@ -2,8 +2,8 @@
 
 Documents with equal sets count as one. Others can only be linked if their sets differ in few places:
 when the n-grams are dealt into more parts than there may be differences, several parts are the same in both.
-Only documents with enough parts that also occur elsewhere go on, which leaves out those that merely share a
-passage or a common phrase with others.
+Only documents with enough parts that also occur elsewhere go on, and they meet by the rarest of these, which
+leaves out those that merely share a passage or a common phrase with others.
 
 Inside a group of possible partners an inverted index answers how often each document occurs in the lists
 of another one's n-grams (the T-occurrence problem, solved by DivideSkip): the short lists are merged in
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -80,8 +80,8 @@ def set_ids(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, scramble(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)), np.uint64(0))
 
 
-def part_signatures(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of the parts of each set, and their number per set.
+def part_signatures(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of the parts of each set, their number per set, and how many of them a linked set has at least.
 
     Sets linked at ``percent`` have at least ``shared_parts`` of them in common. Sets are classed by size, and
     a set near the upper end of its class also takes part in the next one.
@@ -112,7 +112,9 @@ def part_signatures(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
     used = (held > 0) | (empty >= common)[entry]
     owner = row[entry[used]]
     order = np.argsort(owner, kind="stable")
-    return signature[used][order], np.bincount(owner, minlength=len(sizes))
+    # each difference spoils one part at most, and empty parts say nothing
+    least = np.maximum(common, parts - (100 - percent) * sizes[row] // percent - empty.astype(np.int64))
+    return signature[used][order], np.bincount(owner, minlength=len(sizes)), least[entry[used]][order]
 
 
 def merged(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -168,16 +170,18 @@ def linked_sets(grams: np.ndarray, sizes: np.ndarray, percent: int) -> list[tupl
     return links
 
 
-def supported(edges: DataFrame) -> DataFrame:
-    """Edges ``a, b`` that can join two linked sets, from ``a, b, times, least``.
+def rare_links(met: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that join any two parts with ``least`` signatures in common, from ``part, signature, sets, least``.
 
-    ``b`` is the head of ``times`` signatures of ``a``. Two linked sets share at least ``least`` signatures. Either
-    they share a head that both have twice, or one of them has half as many heads just once. All other edges
-    are chance, such as a common phrase, and would chain unrelated sets to groups that grow with the table.
+    When two parts share so many, the rarest one that they share is still there after each has left out its
+    ``least - 1`` most frequent ones. Those are phrases that thousands of texts have, which would chain unrelated
+    sets to groups that grow with the table.
     """
-    single = edges.where("times = 1").groupBy("a").agg(F.count("*").alias("singles"))
-    kept = (F.col("times") > 1) | (2 * F.col("singles") >= F.col("least"))
-    return edges.join(single, "a", "left").where(kept).select("a", "b")
+    frequent = Window.partitionBy("part").orderBy(F.desc("sets"), F.desc("signature"))
+    kept = met.withColumn("place", F.row_number().over(frequent)).where(F.col("place") >= F.col("least"))
+    kept = store(kept.select("signature", F.col("part").alias("a")))
+    head = kept.groupBy("signature").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return kept.join(head, "signature").select("a", "b")
 
 
 def may_hold(rows: DataFrame, column: str) -> Column:
@@ -221,44 +225,39 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
                 columns = [batch["doc_id"], batch["text_hash"], pa.array(sizes), pa.array(node)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "node"])
                 continue
-            signatures, number = part_signatures(grams, sizes, percent)
-            columns = [pa.array(signed(signatures)), pa.array(np.repeat(node, number))]
-            yield pa.RecordBatch.from_arrays(columns, ["signature", "node"])
+            signatures, number, least = part_signatures(grams, sizes, percent)
+            columns = [pa.array(signed(signatures)), pa.array(np.repeat(node, number)), pa.array(least, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["signature", "node", "least"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(batches, pa.schema([("signature", pa.int64()), ("node", pa.int64())]))
-        signature, node = np.asarray(held["signature"]), np.asarray(held["node"])
+        held = pa.Table.from_batches(batches, pa.schema([("signature", pa.int64()), ("node", pa.int64()), ("least", pa.int32())]))
+        signature, node, least = (np.asarray(held[name]) for name in held.column_names)
         order = np.argsort(signature, kind="stable")
-        signature, node = signature[order], node[order]
-        same = signature[1:] == signature[:-1]
-        often = np.flatnonzero(np.append(same, False) | np.append(False, same))
-        signature, node = signature[often], node[often]
+        same = np.diff(signature[order]) == 0
+        order = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+        signature, node, least = signature[order], node[order], least[order]
         order = np.lexsort((node, signature))
-        signature, node = signature[order], node[order]
+        signature, node, least = signature[order], node[order], least[order]
         new = np.ones(len(node), bool)
         new[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
-        signature, node = signature[new], node[new]
+        signature, node, least = signature[new], node[new], least[new]
         first = np.flatnonzero(np.diff(signature, prepend=signature[:1] - 1))
         number = np.diff(np.append(first, len(node)))
-        keep = np.repeat(number > 1, number)
-        columns = [signature[keep], node[keep], np.repeat(node[first], number)[keep]]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["signature", "node", "head"])
+        number = np.repeat(number, number)
+        columns = [pa.array(x[number > 1]) for x in (signature, node, least, number)]
+        yield pa.RecordBatch.from_arrays(columns, ["signature", "node", "least", "sets"])
 
     sets = store(docs.mapInArrow(functools.partial(describe, False), "doc_id long, text_hash long, n_shingles long, node long"))
     scale = sets.agg(F.sum("n_shingles"), F.max("n_shingles")).first()
     parts = max(1, int(0.4 * (scale[0] or 0)) // SORTED)
-    met = docs.mapInArrow(functools.partial(describe, True), "signature long, node long")
-    met = store(met.repartition(parts, "signature").mapInArrow(meet, "signature long, node long, head long"))
-    borders = size_borders(scale[1] or 1)
-    needed = [int(shared_parts((100 - percent) * (x - 1) // percent)) for x in borders[1:].tolist()]
+    met = docs.mapInArrow(functools.partial(describe, True), "signature long, node long, least int")
+    met = store(met.repartition(parts, "signature").mapInArrow(meet, "signature long, node long, least int, sets long"))
     met = met.withColumn("level", F.col("signature").bitwiseAND(LEVELS - 1).cast("int"))
     # a set takes part in each of its size classes on its own, so that classes are not chained to one large group
-    strong = met.groupBy("node", "level").agg(F.count("*").alias("n"))
-    strong = strong.where(F.col("n") >= F.array(*map(F.lit, needed))[F.col("level")])
+    strong = met.groupBy("node", "level").agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least")
     strong = store(strong.select("node", "level", F.xxhash64("node", "level").alias("part")))
-    least = F.array(*map(F.lit, needed))[F.col("level")]
-    edges = met.join(strong, ["node", "level"]).groupBy(F.col("part").alias("a"), F.xxhash64("head", "level").alias("b"), least.alias("least"))
-    near = connected_components(supported(edges.agg(F.count("*").alias("times")))).withColumnRenamed("node", "part")
+    near = connected_components(rare_links(met.join(strong, ["node", "level"]).select("part", "signature", "sets", "least")))
+    near = near.withColumnRenamed("node", "part")
     near = near.union(near.select(F.col("root").alias("part"), "root").distinct())
     near = strong.join(near, "part").select("node", "root")
     blocks = near.groupBy("root").agg(F.count("*").alias("members")).where("members > 1")
