@@ -27,6 +27,8 @@ from folio.llm.text import SPACED_LOWER, chunks, ragged, rolling, scramble, sign
 
 #: Rows whose signatures one task sorts at once.
 SORTED = 2_000_000
+#: Bytes of text whose sets are dealt into parts at a time; the parts take up to a hundred times this.
+DEALT = 1 << 20
 #: Documents of one group that are compared in one task; larger groups are compared block by block.
 BLOCK = 4096
 #: Largest sizes of two classes of sets have this ratio.
@@ -218,7 +220,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_hash", F.xxhash64("text"))
 
     def describe(signatures_too: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=DEALT):
             grams, sizes = shingle_sets(batch["text"], width)
             node = signed(set_ids(grams, sizes))
             if not signatures_too:

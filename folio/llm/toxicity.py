@@ -283,7 +283,7 @@ def _described(rows: DataFrame, weights: np.ndarray) -> Callable[[pa.Array], pa.
     sent = rows.sparkSession.sparkContext.broadcast(weights)
 
     def describe(texts: pa.Array) -> pa.Array:
-        parts = chunks([pa.RecordBatch.from_arrays([texts], ["text"])])
+        parts = chunks([pa.RecordBatch.from_arrays([texts], ["text"])], limit=2 << 20)
         found = [text_features(part["text"].to_pylist(), sent.value) for part in parts]
         flat = np.concatenate([np.zeros((0, 5)), *found])
         return list_array(flat.ravel(), np.full(len(flat), flat.shape[1]), pa.float64())
