@@ -27,6 +27,8 @@ from folio.llm.text import SPACED_LOWER, chunks, ragged, rolling, scramble, sign
 
 #: Rows whose signatures one task sorts at once.
 SORTED = 2_000_000
+#: Sets of small groups that one task compares, on average.
+TOGETHER = 512
 #: Bytes of text whose sets are dealt into parts at a time; the parts take up to a hundred times this.
 DEALT = 1 << 20
 #: Documents of one group that are compared in one task; larger groups are compared block by block.
@@ -266,7 +268,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     near = near.join(blocks.select("root", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")), "root")
     row = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
     chosen = store(sets.groupBy("node").agg(F.min(row).alias("row")).join(near, "node").select("row.*", "node", "root", "blocks"))
-    buckets = max(1, chosen.count() // BLOCK)
+    buckets = max(1, chosen.count() // TOGETHER)
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.xxhash64("root", F.least(x, block), F.greatest(x, block))
