@@ -32,7 +32,6 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: Texts whose distinct words travel together.
 BLOCK_BYTES = 32 << 20
-ZSTD = pa.Codec("zstd", compression_level=9)
 #: Texts of a block with the places of their words, and its words by buckets.
 PIECES = pa.schema(
     [
@@ -132,9 +131,13 @@ def cut_words(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]
     return words, np.diff(np.searchsorted(starts, offsets))
 
 
+def compressed(data: np.ndarray) -> bytes:
+    return pa.Codec("zstd", compression_level=9).compress(data, asbytes=True)
+
+
 def squeeze(numbers: np.ndarray) -> bytes:
     """Whole numbers below 2^32 in little space: the lowest byte of all, then the next ones, compressed."""
-    return ZSTD.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T), asbytes=True)
+    return compressed(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T))
 
 
 def expand(squeezed: bytes, size: int) -> np.ndarray:
@@ -192,7 +195,7 @@ def encode_words(docs: DataFrame, ranks: dict[bytes, int] | None = None) -> Data
             for k in np.flatnonzero(sizes):
                 own = order[ends[k] - sizes[k] : ends[k]]
                 text = letters[ragged(bounds[own], lengths[own])]
-                rows.append({"bucket": int(k), "size": len(own), "packed": squeeze(lengths[own]), "letters": ZSTD.compress(text, asbytes=True)})
+                rows.append({"bucket": int(k), "size": len(own), "packed": squeeze(lengths[own]), "letters": compressed(text)})
             yield pa.RecordBatch.from_pylist([{"block": task + number, **row} for row in rows], PIECES)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
