@@ -32,6 +32,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: Texts whose distinct words travel together.
 BLOCK_BYTES = 32 << 20
+#: Ids that are decoded at a time.
+DECODED = 1 << 18
 #: Texts of a block with the places of their words, and its words by buckets.
 PIECES = pa.schema(
     [
@@ -261,6 +263,12 @@ def decoded_bytes(spark: SparkSession, ids: Column, ranks: dict[bytes, int] | No
     sent = spark.sparkContext.broadcast((np.frombuffer(b"".join(letters), np.uint8), np.cumsum([0, *map(len, letters)])))
 
     def spell(lists: pa.Array) -> pa.Array:
+        # some rows at a time: the places of all letters take many times the space of the text
+        ends = np.cumsum(np.asarray(lists.value_lengths().fill_null(0)))
+        cuts = np.flatnonzero(np.diff(ends // DECODED, prepend=-1))
+        return pa.concat_arrays([pa.array([], pa.binary()), *(letters_of(lists[a:b]) for a, b in zip(cuts, [*cuts[1:], len(lists)], strict=True))])
+
+    def letters_of(lists: pa.Array) -> pa.Array:
         data, bounds = sent.value
         flat = np.asarray(lists.flatten())
         sizes = bounds[flat + 1] - bounds[flat]
