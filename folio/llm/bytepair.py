@@ -31,7 +31,7 @@ from folio.llm.text import Words, chunks, ragged, raw, store
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: Texts whose distinct words travel together.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 #: Ids that are decoded at a time.
 DECODED = 1 << 18
 #: Texts of a block with the places of their words, and its words by buckets.
