@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import itertools
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -242,20 +243,31 @@ def encode_words(docs: DataFrame, ranks: dict[bytes, int] | None = None) -> Data
     return texts.groupBy("own").cogroup(words.groupBy("block")).applyInArrow(order, "doc_id long, ids array<int>")
 
 
-def id_bytes(ids: Column) -> Column:
-    """Ids as little-endian 32-bit numbers, one after the other."""
+def _spelled(spell: Callable[[pa.Array], pa.Array], ids: Column, digest: bool) -> Column:
+    """The bytes that ``spell`` makes of the ids, or only their SHA-256 in hex, which spares sending them to Spark."""
+    if not digest:
+        return arrow_udf(spell, "binary")(ids)
+
+    def digests(lists: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in spell(lists)], pa.string())
+
+    return arrow_udf(digests, "string")(ids)
+
+
+def id_bytes(ids: Column, digest: bool = False) -> Column:
+    """Ids as little-endian 32-bit numbers, one after the other, or the SHA-256 of these bytes."""
 
     def spell(lists: pa.Array) -> pa.Array:
         flat = np.asarray(lists.flatten()).astype("<i4")
         bounds = np.concatenate(([0], np.cumsum(np.asarray(lists.value_lengths().fill_null(0)) * 4))).astype(np.int32)
         return pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(flat)])
 
-    return arrow_udf(spell, "binary")(ids)
+    return _spelled(spell, ids, digest)
 
 
-def decoded_bytes(spark: SparkSession, ids: Column, ranks: dict[bytes, int] | None = None) -> Column:
-    """The UTF-8 text that ids stand for: a join with the table of token bytes, which is as large as the vocabulary
-    and is therefore sent to every task. Null ids give no bytes."""
+def decoded_bytes(spark: SparkSession, ids: Column, ranks: dict[bytes, int] | None = None, digest: bool = False) -> Column:
+    """The UTF-8 text that ids stand for, or its SHA-256: a join with the table of token bytes, which is as large as
+    the vocabulary and is therefore sent to every task. Null ids give no bytes."""
     tokens = sorted((rank, token) for token, rank in (ranks or load_ranks()).items())
     letters = [b""] * (tokens[-1][0] + 1)
     for rank, token in tokens:
@@ -277,4 +289,4 @@ def decoded_bytes(spark: SparkSession, ids: Column, ranks: dict[bytes, int] | No
         text = data[ragged(bounds[flat], sizes)]
         return pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(text)])
 
-    return arrow_udf(spell, "binary")(ids)
+    return _spelled(spell, ids, digest)

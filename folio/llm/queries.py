@@ -127,8 +127,8 @@ def document_word_pieces(spark: SparkSession, root: str) -> DataFrame:
     return encoded.select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(id_bytes(ids), 256).alias("ids_sha256"),
-        F.sha2(decoded_bytes(spark, ids, ranks), 256).alias("decoded_sha256"),
+        id_bytes(ids, digest=True).alias("ids_sha256"),
+        decoded_bytes(spark, ids, ranks, digest=True).alias("decoded_sha256"),
     )
 
 
