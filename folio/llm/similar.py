@@ -25,8 +25,8 @@ from pyspark.sql.functions import arrow_udf
 from folio.llm.components import connected_components
 from folio.llm.text import SPACED_LOWER, chunks, ragged, rolling, scramble, signed, store, words_of
 
-#: Rows whose signatures one task sorts at once.
-SORTED = 2_000_000
+#: Runs of words whose parts one task sorts by signature; they have about as many parts.
+SORTED = 1_000_000
 #: Sets of small groups that one task compares, on average.
 TOGETHER = 512
 #: Bytes of text whose sets are dealt into parts at a time; the parts take up to a hundred times this.
@@ -222,6 +222,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_hash", F.xxhash64("text"))
 
     def describe(signatures_too: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {0}
         for batch in chunks(batches, limit=DEALT):
             grams, sizes = shingle_sets(batch["text"], width)
             node = signed(set_ids(grams, sizes))
@@ -229,6 +230,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
                 columns = [batch["doc_id"], batch["text_hash"], pa.array(sizes), pa.array(node)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "node"])
                 continue
+            # a task tells of equal sets once, so that thousands of copies do not meet in one task
+            new = np.array([not (x in seen or seen.add(x)) for x in node.tolist()], bool)
+            grams, sizes, node = grams[np.repeat(new, sizes)], sizes[new], node[new]
             signatures, number, least = part_signatures(grams, sizes, percent)
             columns = [pa.array(signed(signatures)), pa.array(np.repeat(node, number)), pa.array(least, pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, ["signature", "node", "least"])
@@ -253,7 +257,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     sets = store(docs.mapInArrow(functools.partial(describe, False), "doc_id long, text_hash long, n_shingles long, node long"))
     scale = sets.agg(F.sum("n_shingles"), F.max("n_shingles")).first()
-    parts = max(1, int(0.4 * (scale[0] or 0)) // SORTED)
+    parts = max(1, (scale[0] or 0) // SORTED)
     met = docs.mapInArrow(functools.partial(describe, True), "signature long, node long, least int")
     met = store(met.repartition(parts, "signature").mapInArrow(meet, "signature long, node long, least int, sets long"))
     met = met.withColumn("level", F.col("signature").bitwiseAND(LEVELS - 1).cast("int"))
