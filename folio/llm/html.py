@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 
 from folio.llm.text import chunks
 
+#: Comments and tags. An unfinished one takes the rest of the page, as in browsers, so that no part is read twice.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<(?:[!?]|/(?=[^a-zA-Z]))[^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(>|\Z)",
+    re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
-HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+HIDING = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
 
 #: Elements without content.
 VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
@@ -63,8 +67,14 @@ DEEPEST = 200
 class Element:
     name: str
     attributes: str = ""
+    visible: bool = True
     content: list[Element | str] = field(default_factory=list)
 
+    def __post_init__(self) -> None:
+        """Takes ``visible`` from the element around this one, unless its own style says otherwise."""
+        if "visib" in self.attributes.lower() and (own := VISIBILITY.findall(self.get("style") or "")):
+            self.visible = own[-1].lower() == "visible"
+
     def get(self, name: str) -> str | None:
         for key, *values in ATTRIBUTE.findall(self.attributes):
             if key.lower() == name:
@@ -110,7 +120,7 @@ def parse(page: str) -> Element:
             if stack[depth].name in TABLE_PARTS[name]:
                 del stack[depth + 1 :]
                 if name in ("td", "th") and stack[depth].name != "tr":
-                    row = Element("tr")
+                    row = Element("tr", "", stack[depth].visible)
                     add(row)
                     stack.append(row)
                 return True
@@ -124,7 +134,7 @@ def parse(page: str) -> Element:
         if tag.start() > at:
             add(html.unescape(page[at : tag.start()]))
         at = tag.end()
-        if not tag[2]:
+        if not tag[2] or not tag[4]:
             continue
         name = tag[2].lower()
         if tag[1]:
@@ -139,7 +149,7 @@ def parse(page: str) -> Element:
             close(*CLOSES[name])
         if name in TABLE_PARTS and not make_room(name):
             continue
-        element = Element(name, tag[3])
+        element = Element(name, tag[3], stack[-1].visible)
         add(element)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}[\s/>]", re.IGNORECASE).search(page, at)
@@ -182,18 +192,19 @@ class Page:
 
 
 def lay_out(element: Element, page: Page) -> None:
-    """Adds the visible text of an element's content to ``page``."""
-    number = 1
+    """Adds the visible text of an element's content to ``page``. Closed ``details`` show their summary only."""
+    number, content = 1, element.content
+    if element.name == "details" and element.get("open") is None:
+        content = [x for x in content if isinstance(x, Element) and x.name == "summary"][:1]
     if element.name == "ol" and re.fullmatch(r"-?\d{1,9}", start := element.get("start") or ""):
         number = int(start)
-    for part in element.content:
+    for part in content:
         if isinstance(part, str):
-            page.words(part)
-        elif part.hidden():
+            page.words(part if element.visible else "")
+        elif part.hidden() or not part.visible and part.name in ("hr", "img", "input"):
             continue
         elif part.name == "br":
-            if page.open:
-                page.end()
+            page.end(not page.open)
         elif part.name == "hr":
             page.end(True)
             page.add(["---"])
@@ -240,7 +251,7 @@ def block(element: Element, page: Page, first: str, rest: str) -> None:
 def texts(element: Element) -> Iterator[str]:
     for part in element.content:
         if isinstance(part, str):
-            yield part
+            yield part if element.visible else ""
         elif part.name == "br":
             yield "\n"
         elif not part.hidden():
@@ -256,32 +267,57 @@ def rows_of(element: Element) -> Iterator[Element]:
                 yield from rows_of(part)
 
 
+def span(cell: Element, name: str, most: int) -> int:
+    """How many columns or rows a cell covers."""
+    number = cell.get(name) or "1"
+    return max(1, min(int(number), most)) if re.fullmatch(r"\d{1,9}", number) else 1
+
+
 def table(element: Element, page: Page) -> None:
-    """Adds a table with its columns aligned; what stands outside of cells comes first."""
+    """Adds a table with its columns aligned; what stands outside of cells comes first.
+
+    Cells keep clear of those that reach down from earlier rows. A line far longer than others of its column
+    does not widen it, so that the padding stays in proportion to the text.
+    """
     loose = [x for x in element.content if isinstance(x, str) or x.name not in ("tr", "tbody", "thead", "tfoot", "colgroup")]
-    lay_out(Element("div", "", loose), page)
+    lay_out(Element("div", "", element.visible, loose), page)
     page.end()
-    rows = []
-    for row in rows_of(element):
-        cells = []
+    rows: list[dict[int, list[str]]] = []
+    #: For the first column of a cell that covers several rows: the row below it and the column after it.
+    taken: dict[int, tuple[int, int]] = {}
+    lengths: dict[int, list[int]] = {}
+    for number, row in enumerate(rows_of(element)):
+        cells, column, narrow = {}, 0, []
         for cell in row.content:
             if isinstance(cell, Element) and cell.name in ("td", "th") and not cell.hidden():
                 own = Page()
                 lay_out(cell, own)
                 own.end()
-                cells.append(own.lines or [""])
-                span = cell.get("colspan") or "1"
-                cells += [[""]] * (min(int(span), 1000) - 1 if re.fullmatch(r"\d{1,9}", span) else 0)
+                while taken.get(column, (0, 0))[0] > number:
+                    column = taken[column][1]
+                cells[column] = own.lines
+                across, down = span(cell, "colspan", 1000), span(cell, "rowspan", 65534)
+                if down > 1:
+                    taken[column] = number + down, column + across
+                if across == 1:
+                    narrow.append(column)
+                column += across
+        for column in narrow if len(cells) > 1 else ():
+            lengths.setdefault(column, []).extend(map(len, cells[column] or [""]))
         rows.append(cells)
-    widths = [0] * max(map(len, rows), default=0)
-    for cells in rows:
-        for i, lines in enumerate(cells):
-            widths[i] = max(widths[i], *map(len, lines)) if len(cells) > 1 else widths[i]
+    starts, at = {}, 0
+    for column in sorted({column for cells in rows for column in cells}):
+        starts[column] = at
+        own = lengths.get(column, [0])
+        at += 2 + max(x for x in own if x <= 40 + 8 * sum(own) / len(own))
     lines = []
     for cells in rows:
-        for i in range(max(map(len, cells), default=0)):
-            line = "  ".join((cell[i] if i < len(cell) else "").ljust(width) for cell, width in zip(cells, widths, strict=False))
-            lines.append(line.rstrip())
+        for i in range(max(map(len, cells.values()), default=0)):
+            line = ""
+            for column, own in cells.items():
+                if i < len(own) and own[i]:
+                    line = (line and line + "  ").ljust(starts[column]) + own[i]
+            lines.append(line)
     if any(lines):
         page.add(lines)
 

@@ -230,6 +230,21 @@ def test_tables_keep_text_outside_of_rows_and_cells():
     assert render(loose) == f"in a row\n\nin a section\n\n{whole}\n\nafter"
     assert render("<table><colgroup><col>one<td>a<tr><table><td>b</table>") == "one\na\n\nb"
     assert render("<table><tr><td>a<template><tr><td>no</template><td>b</table>") == "a  b"
+    assert render("<table><tr><td rowspan=2>A<td>one<tr><td>two<tr><td>B<td>three</table>") == "A  one\n   two\nB  three"
+    assert render("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>") == "ab    c\n1  2  3"
+
+
+def test_unfinished_tags_and_wide_cells_take_little_time_and_space():
+    for tag in ("<a ", '<a href="x', "<!", "</ "):
+        assert render("seen" + tag * 300_000) == "seen"
+    page = f"<table><tr><td>{'w' * 50_000}<td>x{'<tr><td>a<td>b' * 2000}</table>"
+    assert len(render(page)) < len(page)
+
+
+def test_pages_show_what_browsers_show():
+    assert render("<div style='visibility: hidden'>no <b style='visibility: visible'>yes</b></div>") == "yes"
+    assert render("<details><summary>short</summary>no</details><details open><summary>s</summary>long</details>") == "short\ns\nlong"
+    assert render("a<br>b<br><br>c") == "a\nb\n\nc"
 
 
 def test_empty_tables(spark):
