@@ -126,6 +126,8 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
             yield batch.slice(row, end - row)
             row = end
+    # waiting workers would keep this memory from the tasks of others
+    pa.default_memory_pool().release_unused()
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
