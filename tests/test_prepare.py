@@ -73,3 +73,10 @@ def test_halves_of_a_key_with_billions_of_rows(spark):
     keys = spark.createDataFrame([(1, 2**32 + 1, 3 * 10**9 + 1), (2, 4, 1), (3, 5, 1)], "user_id long, _start long, _c long")
     found = {(r["user_id"], r["_odd"]): r["_c"] for r in prepare.halves(keys).collect()}
     assert found == {(1, True): 1_500_000_001, (1, False): 1_500_000_000, (2, False): 1, (3, True): 1}
+
+
+def test_tasks_group_few_rows_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "ROWS_TOGETHER", 100, raising=False)
+    rated = spark.createDataFrame([(u, b * 4096, 3) for u in range(60) for b in range(40)], "user_id long, book_id long, rating int")
+    tasks = prepare._key_counts(rated).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 2400 and max(r["count"] for r in tasks) < 400
