@@ -40,9 +40,9 @@ def _bad_flag(c: str) -> Column:
 def interaction_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """``(check, n)`` counts of nulls, unrated and bad values, repeats and unknown ids."""
     inter = read_table(spark, root, "interactions")
-    cols = inter.columns
-    distinct_rows = inter.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    simple = _check_rows(distinct_rows, [
+    # each pair of a reader and a book is in one task, so its rows and the pair itself are counted there
+    distinct_rows = prepare.spread(inter, USER, ITEM).groupBy(*inter.columns).agg(F.count(F.lit(1)).alias("_c"))
+    simple = [
         ("rows", F.sum("_c")),
         ("null_rating", _weighted(F.col(RATING).isNull())),
         ("null_is_read", _weighted(F.col("is_read").isNull())),
@@ -51,14 +51,15 @@ def interaction_quality_report(spark: SparkSession, root: str) -> DataFrame:
         ("bad_rating", _weighted(F.col(RATING).isNotNull() & ((F.col(RATING) < 0) | (F.col(RATING) > 5)))),
         ("bad_flag", _weighted(_bad_flag("is_read") | _bad_flag("is_reviewed"))),
         ("repeated_rows", F.sum("_c") - F.count(F.lit(1))),
-    ])
-    pairs = distinct_rows.groupBy(USER, ITEM).agg(F.sum("_c").alias("_c"))
-    repeated_pairs = _check_rows(pairs, [("repeated_pairs", F.sum("_c") - F.count(F.lit(1)))])
-    users = read_table(spark, root, "user_map").select(USER)
-    books = read_table(spark, root, "book_map").select(ITEM)
-    unknown_users = _check_rows(distinct_rows.join(users, USER, "left_anti"), [("unknown_users", _weighted(F.lit(True)))])
-    unknown_books = _check_rows(distinct_rows.join(books, ITEM, "left_anti"), [("unknown_books", _weighted(F.lit(True)))])
-    return simple.unionByName(repeated_pairs).unionByName(unknown_users).unionByName(unknown_books)
+    ]
+    pairs = distinct_rows.groupBy(USER, ITEM).agg(*[n.alias(name) for name, n in simple])
+    counts = _check_rows(pairs, [(name, F.sum(name)) for name, _ in simple] + [("repeated_pairs", F.sum("rows") - F.count(F.lit(1)))])
+    unknown = []
+    for name, column, table in (("unknown_users", USER, "user_map"), ("unknown_books", ITEM, "book_map")):
+        per_id = pairs.groupBy(column).agg(F.sum("rows").alias("_c"))
+        known = read_table(spark, root, table).select(column)
+        unknown.append(_check_rows(per_id.join(known, column, "left_anti"), [(name, _weighted(F.lit(True)))]))
+    return counts.unionByName(unknown[0]).unionByName(unknown[1])
 
 
 def shelf_feed_quality(spark: SparkSession, root: str) -> DataFrame:
