@@ -5,6 +5,9 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
+
+from folio.operators import similar_books as related
 from folio.operators.similar_books import similar_books
 from folio.plans.recommendation import recommend_readers
 from folio.plans.time_split import first_ratings, split_by_date, time_split_experiment
@@ -32,6 +35,24 @@ def test_similar_books_with_bulk_accounts(spark):
     assert similar_books(table.where("false")).count() == 0
 
 
+def test_pairs_are_formed_a_few_at_a_time_and_only_the_closest_leave_the_task(monkeypatch):
+    draw = random.Random(5)
+    shelves = [sorted(draw.sample(range(20), 8)) for _ in range(30)]
+    readers = Counter(book for shelf in shelves for book in shelf)
+    part = [[book for book in shelf if book % 2] for shelf in shelves]
+    lists = pa.table({"own": part, "readers": [[readers[book] for book in own] for own in part], "others": [[book for book in shelf if book >= 10] for shelf in shelves]})
+    partners = pa.table({"others": [[*range(10, 20)]], "readers": [[readers[book] for book in range(10, 20)]]})
+    expected = []
+    for a in range(1, 20, 2):
+        common = {b: sum(a in shelf and b in shelf for shelf in shelves) for b in range(10, 20) if b != a}
+        near = sorted((-n / (readers[a] + readers[b] - n), b, n) for b, n in common.items() if n > 1)
+        expected += [(a, b, n, -similarity) for similarity, b, n in near[:3]]
+    for pairs in (1, 50, 10_000):
+        monkeypatch.setattr(related, "PAIRS", pairs)
+        found = related.closest(3)(lists, partners)
+        assert list(zip(*found.to_pydict().values())) == expected
+
+
 def test_every_reader_has_a_list(spark):
     draw = random.Random(3)
     rows = [(user, book, draw.randint(1, 5)) for user in range(30) for book in draw.sample(range(50), 14)]
