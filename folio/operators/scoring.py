@@ -16,15 +16,19 @@ from folio.operators.prepare import ITEM, RATING, USER
 
 
 def predict(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-            out_col: str = "prediction") -> DataFrame:
-    """Score the ``(user_id, book_id)`` pairs the model knows; pairs with an unknown side drop out."""
+            out_col: str = "prediction", tasks: int | None = None) -> DataFrame:
+    """Score the ``(user_id, book_id)`` pairs the model knows; pairs with an unknown side drop out.
+
+    With ``tasks`` the pairs are dealt over so many tasks for each join, whatever their compressed size.
+    """
     users = user_factors.select(F.col("id").alias(USER), F.col("features").alias("_p"))
     has_bias = "bias" in item_factors.columns
     item_cols = [F.col("id").alias(ITEM), F.col("features").alias("_q")]
     if has_bias:
         item_cols.append(F.coalesce(F.col("bias"), F.lit(0.0)).cast("double").alias("_b"))
     items = item_factors.select(*item_cols)
-    scored = pairs.join(users, USER).join(items, ITEM)
+    scored = (pairs.repartition(tasks, USER) if tasks else pairs).join(users, USER)
+    scored = (scored.repartition(tasks, ITEM) if tasks else scored).join(items, ITEM)
     score = dot(F.col("_p"), F.col("_q"))
     if has_bias:
         score = score + F.col("_b")

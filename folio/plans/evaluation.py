@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.operators import catalog, metrics, scoring
-from folio.operators.prepare import ITEM, RATING, USER, assemble_training, heldout_rows
+from folio.operators.prepare import ITEM, RATING, USER, assemble_training, heldout_rows, tasks_needed
 from folio.session import cut_lineage
 
 CATALOG_KS = (5, 10, 100, 500)
@@ -27,7 +27,8 @@ def training_catalogue(splits: DataFrame) -> DataFrame:
 
 def heldout_predictions(splits: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
     """Held-out rows the model knows, with ``prediction``; repeats kept."""
-    return scoring.predict(heldout_rows(splits), user_factors, item_factors)
+    held = heldout_rows(splits)
+    return scoring.predict(held, user_factors, item_factors, tasks=tasks_needed(held))
 
 
 def heldout_rmse(splits: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from folio.operators import prepare
+from folio.plans import evaluation
 
 
 def rows_df(spark, rows):
@@ -80,3 +81,13 @@ def test_tasks_group_few_rows_of_a_large_table(spark, monkeypatch):
     rated = spark.createDataFrame([(u, b * 4096, 3) for u in range(60) for b in range(40)], "user_id long, book_id long, rating int")
     tasks = prepare._key_counts(rated).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 2400 and max(r["count"] for r in tasks) < 400
+
+
+def test_predictions_are_dealt_by_their_number(spark, monkeypatch):
+    rows = [(u, b, 3, "test") for u in range(40) for b in range(u, u + 20)]
+    splits = spark.createDataFrame(rows, "user_id long, book_id long, rating int, split string")
+    users, books = (splits.select(F.col(c).alias("id"), F.array(F.lit(1.0)).alias("features")).distinct() for c in ("user_id", "book_id"))
+    monkeypatch.setattr(prepare, "ROWS_TOGETHER", 20)
+    scored = evaluation.heldout_predictions(splits, users, books)
+    tasks = scored.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in tasks) == len(rows) and len(tasks) > 20
